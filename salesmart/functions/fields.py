@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex; (?U) makes \s match Unicode white space as well as ASCII.
+# Java regex; (?U) makes \s match Unicode white space as well as ASCII. Group 1 of
+# the number patterns is the number without its surrounding white space.
 BLANK_PATTERN = r"(?U)^\s*$"
 DECIMAL_PATTERN = (
-    r"(?U)^\s*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:nan|inf|infinity))\s*$"
+    r"(?U)^\s*([+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    r"|(?i:nan|inf|infinity)))\s*$"
 )
-INTEGER_PATTERN = r"(?U)^\s*[+-]?[0-9]+\s*$"
+INTEGER_PATTERN = r"(?U)^\s*([+-]?[0-9]+)\s*$"
+NAN_PATTERN = r"^(?i:[+-]?nan)$"
+INFINITY_PATTERN = r"^(?i:([+-]?)inf(?:inity)?)$"
 
 
 def is_blank(line: Column) -> Column:
@@ -45,10 +48,20 @@ def is_integer_text(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Double value of a decimal text; NULL unless the text has decimal syntax."""
-    return F.when(is_decimal_text(text), F.trim(text, " \t\n\r\f\u000b").try_cast("double"))
+    """Double value of a decimal text; NULL unless the text has decimal syntax.
+
+    nan and inf may carry a sign and any letter case, as in the original files.
+    """
+    core = F.regexp_extract(text, DECIMAL_PATTERN, 1)
+    sign = F.regexp_extract(core, INFINITY_PATTERN, 1)
+    return (
+        F.when(~is_decimal_text(text), F.lit(None).cast("double"))
+        .when(core.rlike(NAN_PATTERN), F.lit(float("nan")))
+        .when(core.rlike(INFINITY_PATTERN), F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        .otherwise(core.try_cast("double"))
+    )
 
 
 def parse_integer(text: Column) -> Column:
     """bigint value of an integer text ('3.0' is not one); NULL when it does not fit."""
-    return F.when(is_integer_text(text), F.trim(text, " \t\n\r\f\u000b").try_cast("bigint"))
+    return F.when(is_integer_text(text), F.regexp_extract(text, INTEGER_PATTERN, 1).try_cast("bigint"))

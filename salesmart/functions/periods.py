@@ -22,7 +22,7 @@ CENTURY_PIVOT = 69
 
 def parse_order_date(text: Column) -> Column:
     """DateType value of a day-month-year text, NULL for any other form or an impossible date."""
-    return F.when(text.rlike(ORDER_DATE_PATTERN), F.try_to_date(text, F.lit("d-M-yyyy")))
+    return F.when(text.rlike(ORDER_DATE_PATTERN), F.try_to_date(text, "d-M-yyyy"))
 
 
 def order_period(date: Column) -> Column:
