@@ -34,3 +34,16 @@ def exact_sum(value: Column) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator; NULL when the denominator is NULL or 0."""
     return F.when(denominator != 0, numerator / denominator)
+
+
+def sql_exact_sum(expr: str) -> str:
+    """DuckDB text of `exact_sum`, for reference SQL."""
+    return (
+        f"CASE WHEN bool_or(isnan({expr}) OR isinf({expr})) THEN sum({expr}) "
+        f"ELSE sum(CASE WHEN NOT (isnan({expr}) OR isinf({expr})) THEN {expr}::DECIMAL(38,6) END)::DOUBLE END"
+    )
+
+
+def sql_ratio(numerator: str, denominator: str) -> str:
+    """DuckDB text of `ratio`."""
+    return f"CASE WHEN {denominator} <> 0 THEN {numerator} / {denominator} END"

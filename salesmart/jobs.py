@@ -17,7 +17,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import groups, keys, targets
-from salesmart.plans import quality, sales
+from salesmart.plans import quality, report, sales
 from salesmart.plans.inputs import SalesInputs
 from salesmart.plans.load import LoadTarget, load_sales_fact
 from salesmart.schemas import DATASETS
@@ -285,3 +285,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, input_dir: str) -> D
 
 def approx_amount_quantiles_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     return sales.approx_amount_quantiles_by_category(fact(spark, input_dir))
+
+
+def report_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    return report.report_pages(fact(spark, input_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.broadcast import broadcast_if_small
+from salesmart.operators.validate import VALID_ROWS_SQL
 from salesmart.schemas import SALES_FACT_COLUMNS
 
 
@@ -59,3 +60,24 @@ def project_sales_fact(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 def sales_fact(details: DataFrame, orders: DataFrame, targets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows from valid lines, valid headers and de-duplicated targets."""
     return project_sales_fact(join_sales_targets(join_details_orders(details, orders), targets), keep)
+
+
+# Reference SQL (DuckDB): the fact rows, continuing the CTEs of VALID_ROWS_SQL with
+# tdd (one target per raw key) and fact (the 14 columns plus the line's file_name).
+SALES_FACT_SQL = f"""{VALID_ROWS_SQL},
+tdd AS (
+  SELECT month_of_order_date, category, arg_max(target, line_no) AS target,
+         arg_max(sales_target_period, line_no) AS sales_target_period, max(line_no) AS line_no
+  FROM tgt_v GROUP BY month_of_order_date, category
+),
+fact AS (
+  SELECT d.order_id, d.amount, d.profit, d.quantity, d.category, d.sub_category,
+         h.order_date, h.customer_name, h.state, h.city, strftime(h.order_date, '%Y-%m') AS order_period,
+         t.month_of_order_date, t.target, t.sales_target_period, d.file_name
+  FROM det_v d
+  LEFT JOIN hdr_v h ON d.order_id = h.order_id
+  LEFT JOIN tdd t ON strftime(h.order_date, '%Y-%m') = t.sales_target_period AND d.category = t.category
+)"""
+
+BATCH_SALES_FACT_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT {", ".join(SALES_FACT_COLUMNS)} FROM fact"""

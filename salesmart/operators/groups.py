@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.periods import order_period, parse_order_date
-from salesmart.operators.enrich import join_sales_targets, project_sales_fact
+from salesmart.operators.enrich import BATCH_SALES_FACT_SQL, join_sales_targets, project_sales_fact
 from salesmart.schemas import HEADER_ELEMENT, LINE_ELEMENT
 
 
@@ -68,3 +68,7 @@ def expand_order_groups(groups: DataFrame, targets: DataFrame) -> DataFrame:
         order_period(date).alias("order_period"),
     )
     return project_sales_fact(join_sales_targets(enriched, targets))
+
+
+# Reference SQL (DuckDB): rebuilt from the groups, the rows equal the joined fact rows.
+EXPAND_ORDER_GROUPS_SQL = BATCH_SALES_FACT_SQL

@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.periods import month_label_period
+from salesmart.operators.enrich import SALES_FACT_SQL
+from salesmart.operators.validate import VALID_ROWS_SQL
+
 
 def dedupe_sales_targets(valid_targets: DataFrame) -> DataFrame:
     """(month_of_order_date, category, target, sales_target_period, line_no), one row per raw key."""
@@ -31,8 +35,6 @@ def dedupe_sales_targets(valid_targets: DataFrame) -> DataFrame:
 
 def month_label_periods(target_input_lines: DataFrame) -> DataFrame:
     """Each distinct first field of the target lines with the period it denotes."""
-    from salesmart.functions.periods import month_label_period
-
     label = F.substring_index("line", ",", 1)
     return (
         target_input_lines.where(F.col("line").contains(","))
@@ -54,3 +56,17 @@ def target_key_collisions(valid_targets: DataFrame) -> DataFrame:
         )
         .where(F.col("valid_lines") >= 2)
     )
+
+
+# Reference SQL (DuckDB) for the functions above.
+DEDUPE_SALES_TARGETS_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT month_of_order_date, category, target, sales_target_period, line_no FROM tdd"""
+
+MONTH_LABEL_PERIODS_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT f[1] AS month_label, any_value(sales_target_period) AS period, count(*) AS lines
+FROM tgt WHERE len(f) >= 2 GROUP BY f[1]"""
+
+TARGET_KEY_COLLISIONS_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT sales_target_period, category, count(*) AS valid_lines,
+       count(DISTINCT month_of_order_date) AS labels, arg_max(target, line_no) AS last_target
+FROM tgt_v GROUP BY sales_target_period, category HAVING count(*) >= 2"""

@@ -164,3 +164,122 @@ def rejects(classified: DataFrame, dataset: str) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(
         F.lit(dataset).alias("dataset"), *KEY, "reason", F.col("line").alias("raw_line")
     ).select(*REJECT_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+#
+# The same classification written as DuckDB SQL over the line tables, used to test
+# the DataFrame version. It ends in the CTEs hdr_r, det_r and tgt_r (every input
+# line with its fields and reason) and inp (all input lines). RE2 has no Unicode
+# white space class, so the code points Java counts as white space are listed.
+
+_WS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_DEC = _WS + r"*([+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)))" + _WS + "*"
+_INT = _WS + r"*([+-]?[0-9]+)" + _WS + "*"
+
+
+def _sql_number(text: str) -> str:
+    core = f"regexp_extract({text}, '^{_DEC}$', 1)"
+    return (
+        f"CASE WHEN NOT coalesce(regexp_full_match({text}, '{_DEC}'), false) THEN NULL "
+        f"WHEN regexp_full_match({core}, '(?i)[+-]?nan') THEN 'nan'::DOUBLE "
+        f"WHEN regexp_full_match({core}, '(?i)-inf(inity)?') THEN '-inf'::DOUBLE "
+        f"WHEN regexp_full_match({core}, '(?i)[+]?inf(inity)?') THEN 'inf'::DOUBLE "
+        f"ELSE TRY_CAST({core} AS DOUBLE) END"
+    )
+
+
+def _sql_integer(text: str) -> str:
+    return (
+        f"CASE WHEN coalesce(regexp_full_match({text}, '{_INT}'), false) "
+        f"THEN TRY_CAST(regexp_extract({text}, '^{_INT}$', 1) AS BIGINT) END"
+    )
+
+
+def _sql_empty(*cols: str) -> str:
+    return " OR ".join(f"coalesce({c} = '', true)" for c in cols)
+
+
+_BLANK = f"regexp_full_match(line, '{_WS}*')"
+_MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+
+VALID_ROWS_SQL = f"""
+inp AS (
+  SELECT 'list_of_orders' AS dataset, file_name, line_no, line FROM header_lines WHERE line_no > 1
+  UNION ALL SELECT 'order_details', file_name, line_no, line FROM detail_lines WHERE line_no > 1
+  UNION ALL SELECT 'sales_target', file_name, line_no, line FROM target_lines WHERE line_no > 1
+),
+hdr AS (
+  SELECT file_name, line_no, line, f, f[1] AS order_id, f[2] AS order_date_text,
+         f[3] AS customer_name, f[4] AS state, f[5] AS city,
+         CASE WHEN regexp_full_match(f[2], '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
+              THEN TRY_CAST(printf('%04d-%02d-%02d', split_part(f[2], '-', 3)::INT,
+                                   split_part(f[2], '-', 2)::INT, split_part(f[2], '-', 1)::INT) AS DATE)
+         END AS order_date
+  FROM (SELECT *, string_split(line, ',') AS f FROM inp WHERE dataset = 'list_of_orders')
+),
+hdr_r AS (
+  SELECT *, CASE WHEN {_BLANK} THEN 'blank_line' WHEN len(f) < 5 THEN 'short_row'
+                 WHEN {_sql_empty('order_id', 'order_date_text', 'customer_name', 'state', 'city')} THEN 'empty_field'
+                 WHEN order_date IS NULL THEN 'bad_date' END AS reason
+  FROM hdr
+),
+det AS (
+  SELECT file_name, line_no, line, f, f[1] AS order_id,
+         {_sql_number('f[2]')} AS amount, {_sql_number('f[3]')} AS profit, {_sql_integer('f[4]')} AS quantity,
+         f[5] AS category, f[6] AS sub_category
+  FROM (SELECT *, string_split(line, ',') AS f FROM inp WHERE dataset = 'order_details')
+),
+det_r AS (
+  SELECT *, CASE WHEN {_BLANK} THEN 'blank_line' WHEN len(f) < 6 THEN 'short_row'
+                 WHEN amount IS NULL OR profit IS NULL OR quantity IS NULL THEN 'bad_number'
+                 WHEN {_sql_empty('order_id', 'category', 'sub_category')} THEN 'empty_field' END AS reason
+  FROM det
+),
+tgt AS (
+  SELECT file_name, line_no, line, f, f[1] AS month_of_order_date, f[2] AS category,
+         {_sql_number('f[3]')} AS target,
+         CASE WHEN regexp_full_match(f[1], '(?i)(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-[0-9]{{2}}')
+              THEN printf('%04d-%02d',
+                          CASE WHEN right(f[1], 2)::INT >= 69 THEN 1900 ELSE 2000 END + right(f[1], 2)::INT,
+                          list_position({_MONTHS}, lower(left(f[1], 3))))
+         END AS sales_target_period
+  FROM (SELECT *, string_split(line, ',') AS f FROM inp WHERE dataset = 'sales_target')
+),
+tgt_r AS (
+  SELECT *, CASE WHEN {_BLANK} THEN 'blank_line' WHEN len(f) < 3 THEN 'short_row'
+                 WHEN target IS NULL THEN 'bad_number'
+                 WHEN {_sql_empty('month_of_order_date', 'category')} THEN 'empty_field'
+                 WHEN sales_target_period IS NULL THEN 'bad_date' END AS reason
+  FROM tgt
+),
+hdr_v AS (SELECT * FROM hdr_r WHERE reason IS NULL),
+det_v AS (SELECT * FROM det_r WHERE reason IS NULL),
+tgt_v AS (SELECT * FROM tgt_r WHERE reason IS NULL),
+rej AS (
+  SELECT 'list_of_orders' AS dataset, file_name, line_no, reason, line AS raw_line FROM hdr_r WHERE reason IS NOT NULL
+  UNION ALL SELECT 'order_details', file_name, line_no, reason, line FROM det_r WHERE reason IS NOT NULL
+  UNION ALL SELECT 'sales_target', file_name, line_no, reason, line FROM tgt_r WHERE reason IS NOT NULL
+)"""
+
+VALID_ORDER_HEADERS_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT file_name, line_no, order_id, order_date, customer_name, state, city,
+       strftime(order_date, '%Y-%m') AS order_period
+FROM hdr_v"""
+
+VALID_ORDER_LINES_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT file_name, line_no, order_id, amount, profit, quantity, category, sub_category FROM det_v"""
+
+VALID_SALES_TARGETS_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT file_name, line_no, month_of_order_date, category, target, sales_target_period FROM tgt_v"""
+
+REJECTED_ROWS_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT dataset, file_name, line_no, reason, raw_line FROM rej"""
+
+INPUT_LINES_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT dataset, file_name, line_no, line FROM inp"""
+
+# The streaming load's reject output: order-line rejects except blank lines, which it drops.
+STREAM_REJECTED_ROWS_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT dataset, file_name, line_no, reason, raw_line FROM rej
+WHERE dataset = 'order_details' AND reason <> 'blank_line'"""

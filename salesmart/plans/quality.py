@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.fields import is_blank, split_fields
-from salesmart.functions.money import exact_sum
+from salesmart.functions.money import exact_sum, sql_exact_sum
+from salesmart.operators.enrich import SALES_FACT_SQL
+from salesmart.operators.validate import VALID_ROWS_SQL
 from salesmart.schemas import REASONS
 
 
@@ -163,3 +165,70 @@ def fanout_reconciliation(valid_details: DataFrame, fact: DataFrame) -> DataFram
         "fact_sales",
         (F.coalesce("fact_rows", F.lit(0)) - F.coalesce("valid_lines", F.lit(0))).cast("bigint").alias("extra_rows"),
     )
+
+
+# ---- reference SQL (DuckDB) for the reports above ------------------------------
+
+SPLIT_INPUT_FIELDS_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT dataset, file_name, line_no, string_split(line, ',') AS fields,
+       len(string_split(line, ','))::INT AS n_fields
+FROM inp"""
+
+REJECT_SUMMARY_SQL = f"""WITH {VALID_ROWS_SQL},
+per_reason AS (SELECT dataset, reason, count(*) AS rejected FROM rej GROUP BY dataset, reason),
+per_dataset AS (SELECT dataset, count(*) AS dataset_lines FROM inp GROUP BY dataset)
+SELECT dataset, reason, rejected, dataset_lines, rejected / dataset_lines AS share
+FROM per_reason JOIN per_dataset USING (dataset)"""
+
+FILE_QUALITY_REPORT_SQL = f"""WITH {VALID_ROWS_SQL},
+c AS (
+  SELECT file_name, reason FROM hdr_r UNION ALL SELECT file_name, reason FROM det_r
+  UNION ALL SELECT file_name, reason FROM tgt_r
+),
+per_file AS (
+  SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid,
+         {", ".join(f"count(*) FILTER (WHERE reason = '{r}') AS {r}" for r in REASONS)}
+  FROM c GROUP BY file_name
+)
+SELECT l.file_name, l.dataset, l.arrived_at, coalesce(lines, 0) AS lines, coalesce(valid, 0) AS valid,
+       {", ".join(f"coalesce({r}, 0) AS {r}" for r in REASONS)}
+FROM landing_files l LEFT JOIN per_file USING (file_name)"""
+
+REPEATED_DETAIL_LINES_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT line, count(*) AS copies, count(DISTINCT file_name) AS files
+FROM det_r WHERE reason IS DISTINCT FROM 'blank_line' GROUP BY line HAVING count(*) >= 2"""
+
+CITY_IN_SEVERAL_STATES_SQL = f"""WITH {VALID_ROWS_SQL}
+SELECT city, count(DISTINCT state) AS n_states, list_sort(list(DISTINCT state)) AS states
+FROM hdr_v GROUP BY city HAVING count(DISTINCT state) >= 2"""
+
+LINES_BEFORE_HEADER_SQL = f"""WITH {VALID_ROWS_SQL},
+ha AS (SELECT order_id, min(arrived_at) AS header_arrival FROM hdr_v JOIN landing_files USING (file_name) GROUP BY order_id),
+la AS (SELECT order_id, arrived_at FROM det_v JOIN landing_files USING (file_name))
+SELECT order_id, count(*) AS early_lines, min(arrived_at) AS first_line_arrival, any_value(header_arrival) AS header_arrival
+FROM la JOIN ha USING (order_id) WHERE arrived_at < header_arrival GROUP BY order_id"""
+
+ARRIVAL_LAG_BY_MONTH_SQL = f"""WITH {SALES_FACT_SQL},
+r AS (
+  SELECT order_period,
+         (floor(epoch(l.arrived_at) / 86400) - (order_date - DATE '1970-01-01'))::BIGINT AS lag_days
+  FROM fact JOIN landing_files l USING (file_name) WHERE order_date IS NOT NULL
+)
+SELECT order_period, count(*) AS lines, max(lag_days)::INT AS max_lag_days,
+       count(*) FILTER (WHERE lag_days > {LATE_AFTER_DAYS}) AS late_lines
+FROM r GROUP BY order_period"""
+
+LINES_WITHOUT_TARGET_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT order_period, category, count(*) AS lines, {sql_exact_sum('amount')} AS sales
+FROM fact WHERE target IS NULL GROUP BY order_period, category"""
+
+TARGETS_WITHOUT_SALES_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT month_of_order_date, category, sales_target_period, target FROM tdd t
+WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.order_period = t.sales_target_period AND f.category = t.category)"""
+
+FANOUT_RECONCILIATION_SQL = f"""WITH {SALES_FACT_SQL},
+l AS (SELECT category, count(*) AS valid_lines, {sql_exact_sum('amount')} AS line_sales FROM det_v GROUP BY category),
+r AS (SELECT category, count(*) AS fact_rows, {sql_exact_sum('amount')} AS fact_sales FROM fact GROUP BY category)
+SELECT coalesce(l.category, r.category) AS category, coalesce(valid_lines, 0) AS valid_lines, line_sales,
+       coalesce(fact_rows, 0) AS fact_rows, fact_sales, coalesce(fact_rows, 0) - coalesce(valid_lines, 0) AS extra_rows
+FROM l FULL JOIN r ON l.category = r.category"""

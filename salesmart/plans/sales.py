@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import exact_sum, ratio
+from salesmart.functions.money import exact_sum, ratio, sql_exact_sum, sql_ratio
+from salesmart.operators.enrich import SALES_FACT_SQL
 
 
 def _totals() -> list[Column]:
@@ -247,3 +248,107 @@ def approx_amount_quantiles_by_category(fact: DataFrame, accuracy: int = QUANTIL
         .agg(F.count(F.lit(1)).alias("n"), quantiles.alias("q"))
         .select("category", "n", F.col("q")[0].alias("median_amount"), F.col("q")[1].alias("p90_amount"))
     )
+
+
+# ---- reference SQL (DuckDB) for the reports above ------------------------------
+
+_SQL_TOTALS = (
+    f"{sql_exact_sum('amount')} AS sales, {sql_exact_sum('profit')} AS profit, sum(quantity)::BIGINT AS quantity"
+)
+_SQL_MONTHLY = f"""SELECT order_period, category, {_SQL_TOTALS}, max(target) AS target
+  FROM fact GROUP BY order_period, category"""
+
+SALES_VS_TARGET_SQL = f"""WITH {SALES_FACT_SQL}, m AS ({_SQL_MONTHLY})
+SELECT order_period, category, sales, profit, quantity, target, {sql_ratio('sales', 'target')} AS attainment FROM m"""
+
+YEARLY_SALES_VS_TARGET_SQL = f"""WITH {SALES_FACT_SQL}, m AS ({_SQL_MONTHLY}),
+y AS (
+  SELECT left(order_period, 4)::INT AS year, category, count(*) AS months, count(target) AS months_with_target,
+         {sql_exact_sum('sales')} AS sales, {sql_exact_sum('profit')} AS profit, {sql_exact_sum('target')} AS target
+  FROM m WHERE order_period IS NOT NULL GROUP BY year, category
+)
+SELECT *, {sql_ratio('sales', 'target')} AS attainment FROM y"""
+
+MONTHLY_SALES_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT order_period, count(*) AS lines, count(DISTINCT order_id) AS orders, {_SQL_TOTALS}
+FROM fact GROUP BY order_period"""
+
+DAILY_SALES_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT order_date, count(*) AS lines, {_SQL_TOTALS} FROM fact GROUP BY order_date"""
+
+SALES_BY_STATE_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT state, count(DISTINCT order_id) AS orders, count(*) AS lines, {_SQL_TOTALS} FROM fact GROUP BY state"""
+
+SALES_BY_CITY_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT state, city, count(DISTINCT order_id) AS orders, count(*) AS lines, {_SQL_TOTALS}
+FROM fact GROUP BY state, city"""
+
+STATE_MONTHLY_SALES_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT state, order_period, count(DISTINCT order_id) AS orders, count(*) AS lines, {_SQL_TOTALS}
+FROM fact WHERE order_period IS NOT NULL GROUP BY state, order_period"""
+
+_SQL_BY_CATEGORY = f"""SELECT category, sub_category, count(*) AS lines, {_SQL_TOTALS}
+  FROM fact GROUP BY category, sub_category"""
+
+SALES_BY_CATEGORY_SQL = f"""WITH {SALES_FACT_SQL}, c AS ({_SQL_BY_CATEGORY})
+SELECT *, {sql_ratio('profit', 'sales')} AS margin FROM c"""
+
+SUB_CATEGORY_RANK_SQL = f"""WITH {SALES_FACT_SQL}, c AS ({_SQL_BY_CATEGORY})
+SELECT category, sub_category, sales,
+       {sql_ratio('sales', 'sum(sales) OVER (PARTITION BY category)')} AS share,
+       rank() OVER (PARTITION BY category ORDER BY sales DESC) AS rank
+FROM c WHERE NOT isnan(sales)"""
+
+CATEGORY_SHARE_BY_STATE_SQL = f"""WITH {SALES_FACT_SQL},
+s AS (SELECT state, category, {sql_exact_sum('amount')} AS sales FROM fact WHERE state IS NOT NULL GROUP BY state, category)
+SELECT state, category, sales, {sql_ratio('sales', 'sum(sales) OVER (PARTITION BY state)')} AS share FROM s"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = f"""WITH {SALES_FACT_SQL}, m AS ({_SQL_MONTHLY}),
+c AS (SELECT category, order_period, sales FROM m WHERE order_period IS NOT NULL)
+SELECT c.category, c.order_period, c.sales, p.sales AS prev_sales,
+       {sql_ratio('c.sales', 'p.sales')} - 1 AS growth
+FROM c LEFT JOIN c p ON p.category = c.category
+  AND strftime(strptime(p.order_period || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, '%Y-%m') = c.order_period"""
+
+_SQL_ORDER_TOTALS = f"""SELECT order_id, count(*) AS lines, {_SQL_TOTALS}, bool_or(order_date IS NOT NULL) AS has_header
+  FROM fact GROUP BY order_id"""
+
+ORDER_TOTALS_SQL = f"""WITH {SALES_FACT_SQL} {_SQL_ORDER_TOTALS}"""
+
+TOP_ORDERS_BY_SALES_SQL = f"""WITH {SALES_FACT_SQL}, o AS ({_SQL_ORDER_TOTALS}),
+r AS (SELECT order_id, sales, lines, rank() OVER (ORDER BY sales DESC) AS rank FROM o WHERE NOT isnan(sales))
+SELECT * FROM r WHERE rank <= 10"""
+
+LARGEST_ORDERS_BY_LINES_SQL = f"""WITH {SALES_FACT_SQL}, o AS ({_SQL_ORDER_TOTALS}),
+r AS (SELECT order_id, lines, lines / sum(lines) OVER () AS share, rank() OVER (ORDER BY lines DESC) AS rank FROM o)
+SELECT * FROM r WHERE rank <= 20"""
+
+LOSS_MAKING_ORDERS_SQL = f"""WITH {SALES_FACT_SQL}, o AS ({_SQL_ORDER_TOTALS})
+SELECT order_id, sales, profit, {sql_ratio('profit', 'sales')} AS margin FROM o WHERE profit < 0"""
+
+_SQL_CUSTOMERS = f"""SELECT customer_name, count(DISTINCT order_id) AS orders, count(*) AS lines,
+         {sql_exact_sum('amount')} AS sales, {sql_exact_sum('profit')} AS profit,
+         min(order_date) AS first_order_date, max(order_date) AS last_order_date
+  FROM fact WHERE order_period IS NOT NULL GROUP BY customer_name"""
+
+CUSTOMER_SUMMARY_SQL = f"""WITH {SALES_FACT_SQL} {_SQL_CUSTOMERS}"""
+
+TOP_CUSTOMERS_SQL = f"""WITH {SALES_FACT_SQL}, c AS ({_SQL_CUSTOMERS}),
+r AS (SELECT customer_name, sales, orders, rank() OVER (ORDER BY sales DESC) AS rank FROM c WHERE NOT isnan(sales))
+SELECT * FROM r WHERE rank <= 10"""
+
+NEW_VS_RETURNING_CUSTOMERS_SQL = f"""WITH {SALES_FACT_SQL}, c AS ({_SQL_CUSTOMERS}),
+a AS (SELECT DISTINCT customer_name, order_period FROM fact WHERE order_period IS NOT NULL)
+SELECT order_period, count(*) AS customers,
+       count(*) FILTER (WHERE strftime(first_order_date, '%Y-%m') = order_period) AS new_customers,
+       count(*) FILTER (WHERE strftime(first_order_date, '%Y-%m') <> order_period) AS returning_customers
+FROM a JOIN c USING (customer_name) GROUP BY order_period"""
+
+AVERAGE_ORDER_VALUE_BY_MONTH_SQL = f"""WITH {SALES_FACT_SQL},
+m AS (SELECT order_period, count(DISTINCT order_id) AS orders, {sql_exact_sum('amount')} AS sales
+      FROM fact WHERE order_period IS NOT NULL GROUP BY order_period)
+SELECT *, sales / orders AS avg_order_value FROM m"""
+
+APPROX_DISTINCT_CUSTOMERS_BY_MONTH_SQL = f"""WITH {SALES_FACT_SQL}
+SELECT order_period, count(DISTINCT customer_name) AS customers, count(DISTINCT order_id) AS orders
+FROM fact WHERE order_period IS NOT NULL GROUP BY order_period"""
