@@ -20,8 +20,6 @@ DECIMAL_PATTERN = (
     r"|(?i:nan|inf|infinity)))\s*$"
 )
 INTEGER_PATTERN = r"(?U)^\s*([+-]?[0-9]+)\s*$"
-NAN_PATTERN = r"^(?i:[+-]?nan)$"
-INFINITY_PATTERN = r"^(?i:([+-]?)inf(?:inity)?)$"
 
 
 def is_blank(line: Column) -> Column:
@@ -47,21 +45,45 @@ def is_integer_text(text: Column) -> Column:
     return F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False))
 
 
-def parse_decimal(text: Column) -> Column:
-    """Double value of a decimal text; NULL unless the text has decimal syntax.
+# Spellings of the special values accepted by the original files, in lower case.
+NAN_SPELLINGS = ("nan", "+nan", "-nan")
+POSITIVE_INFINITY_SPELLINGS = ("inf", "+inf", "infinity", "+infinity")
+NEGATIVE_INFINITY_SPELLINGS = ("-inf", "-infinity")
+
+
+def decimal_core(text: Column) -> Column:
+    """The number in a decimal text without surrounding white space; '' when it is not one.
+
+    The pattern cannot match an empty number, so '' always means "not a number".
+    """
+    return F.coalesce(F.regexp_extract(text, DECIMAL_PATTERN, 1), F.lit(""))
+
 
-    nan and inf may carry a sign and any letter case, as in the original files.
+def decimal_value(core: Column) -> Column:
+    """Double value of a `decimal_core`; NULL for ''.
+
+    `core` should be a column computed beforehand: it is referenced in every branch.
     """
-    core = F.regexp_extract(text, DECIMAL_PATTERN, 1)
-    sign = F.regexp_extract(core, INFINITY_PATTERN, 1)
+    lowered = F.lower(core)
     return (
-        F.when(~is_decimal_text(text), F.lit(None).cast("double"))
-        .when(core.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(core.rlike(INFINITY_PATTERN), F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        F.when(core == "", F.lit(None).cast("double"))
+        .when(lowered.isin(*NAN_SPELLINGS), F.lit(float("nan")))
+        .when(lowered.isin(*POSITIVE_INFINITY_SPELLINGS), F.lit(float("inf")))
+        .when(lowered.isin(*NEGATIVE_INFINITY_SPELLINGS), F.lit(float("-inf")))
         .otherwise(core.try_cast("double"))
     )
 
 
+def parse_decimal(text: Column) -> Column:
+    """Double value of a decimal text; NULL unless the text has decimal syntax."""
+    return decimal_value(decimal_core(text))
+
+
+def integer_core(text: Column) -> Column:
+    """The digits (with sign) of an integer text; '' when it is not one."""
+    return F.coalesce(F.regexp_extract(text, INTEGER_PATTERN, 1), F.lit(""))
+
+
 def parse_integer(text: Column) -> Column:
     """bigint value of an integer text ('3.0' is not one); NULL when it does not fit."""
-    return F.when(is_integer_text(text), F.regexp_extract(text, INTEGER_PATTERN, 1).try_cast("bigint"))
+    return integer_core(text).try_cast("bigint")

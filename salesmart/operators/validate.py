@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.fields import field, is_blank, parse_decimal, parse_integer, split_fields
+from salesmart.functions.fields import decimal_core, decimal_value, field, integer_core, is_blank, split_fields
 from salesmart.functions.periods import month_label_period, order_period, parse_order_date
 from salesmart.schemas import (
     DETAIL_FIELDS,
@@ -50,77 +50,116 @@ def _any_empty(cols: list[Column]) -> Column:
     return cond
 
 
+def _split(lines: DataFrame, names: tuple[str, ...], extra: dict[str, Column]) -> DataFrame:
+    """Lines with their fields split once: the raw fields by name, `_n` (field count),
+    `_blank`, and the `extra` columns (number cores), each computed once per line."""
+    split = lines.select(*KEY, "line", split_fields(F.col("line")).alias("_f"))
+    return split.select(
+        *KEY,
+        "line",
+        *[field(F.col("_f"), i).alias(name) for i, name in enumerate(names)],
+        F.size("_f").alias("_n"),
+        is_blank(F.col("line")).alias("_blank"),
+        *[c.alias(name) for name, c in extra.items()],
+    )
+
+
+def _settle(split: DataFrame, columns: list[Column]) -> DataFrame:
+    """Project `columns` once per line.
+
+    The projection is emitted through a one-element `inline`, so later filters on
+    its outputs (such as `reason IS NULL`) stay above it instead of being pushed
+    below and re-deriving the parsed values a second time.
+    """
+    return split.select(F.inline(F.array(F.struct(*columns))))
+
+
 def classify_orders(lines: DataFrame) -> DataFrame:
     """Order header lines with parsed fields and a reject reason (NULL when valid)."""
-    fields = split_fields(F.col("line"))
-    raw = {name: field(fields, i) for i, name in enumerate(ORDER_FIELDS)}
-    date = parse_order_date(raw["order_date"])
+    split = _split(lines, ORDER_FIELDS, {})
+    date = parse_order_date(F.col("order_date"))
+    split = split.withColumn("_date", date)
     reason = _reason(
-        ("blank_line", is_blank(F.col("line"))),
-        ("short_row", F.size(fields) < len(ORDER_FIELDS)),
-        ("empty_field", _any_empty(list(raw.values()))),
-        ("bad_date", date.isNull()),
+        ("blank_line", F.col("_blank")),
+        ("short_row", F.col("_n") < len(ORDER_FIELDS)),
+        ("empty_field", _any_empty([F.col(n) for n in ORDER_FIELDS])),
+        ("bad_date", F.col("_date").isNull()),
     )
-    return lines.select(
-        *KEY,
-        "line",
-        raw["order_id"].alias("order_id"),
-        raw["order_date"].alias("order_date_text"),
-        date.alias("order_date"),
-        raw["customer_name"].alias("customer_name"),
-        raw["state"].alias("state"),
-        raw["city"].alias("city"),
-        reason.alias("reason"),
+    return _settle(
+        split,
+        [
+            *[F.col(k) for k in KEY],
+            F.col("line"),
+            F.col("order_id"),
+            F.col("order_date").alias("order_date_text"),
+            F.col("_date").alias("order_date"),
+            F.col("customer_name"),
+            F.col("state"),
+            F.col("city"),
+            reason.alias("reason"),
+        ],
     )
 
 
 def classify_details(lines: DataFrame) -> DataFrame:
     """Order detail lines with typed amount, profit and quantity and a reject reason."""
-    fields = split_fields(F.col("line"))
-    raw = {name: field(fields, i) for i, name in enumerate(DETAIL_FIELDS)}
-    amount = parse_decimal(raw["amount"])
-    profit = parse_decimal(raw["profit"])
-    quantity = parse_integer(raw["quantity"])
+    split = _split(
+        lines,
+        DETAIL_FIELDS,
+        {
+            "_amount": decimal_core(F.get(F.col("_f"), 1)),
+            "_profit": decimal_core(F.get(F.col("_f"), 2)),
+            "_quantity": integer_core(F.get(F.col("_f"), 3)),
+        },
+    )
+    amount = decimal_value(F.col("_amount"))
+    profit = decimal_value(F.col("_profit"))
+    quantity = F.col("_quantity").try_cast("bigint")
     reason = _reason(
-        ("blank_line", is_blank(F.col("line"))),
-        ("short_row", F.size(fields) < len(DETAIL_FIELDS)),
+        ("blank_line", F.col("_blank")),
+        ("short_row", F.col("_n") < len(DETAIL_FIELDS)),
         ("bad_number", amount.isNull() | profit.isNull() | quantity.isNull()),
-        ("empty_field", _any_empty([raw["order_id"], raw["category"], raw["sub_category"]])),
+        ("empty_field", _any_empty([F.col("order_id"), F.col("category"), F.col("sub_category")])),
     )
-    return lines.select(
-        *KEY,
-        "line",
-        raw["order_id"].alias("order_id"),
-        amount.alias("amount"),
-        profit.alias("profit"),
-        quantity.alias("quantity"),
-        raw["category"].alias("category"),
-        raw["sub_category"].alias("sub_category"),
-        reason.alias("reason"),
+    return _settle(
+        split,
+        [
+            *[F.col(k) for k in KEY],
+            F.col("line"),
+            F.col("order_id"),
+            amount.alias("amount"),
+            profit.alias("profit"),
+            quantity.alias("quantity"),
+            F.col("category"),
+            F.col("sub_category"),
+            reason.alias("reason"),
+        ],
     )
 
 
 def classify_targets(lines: DataFrame) -> DataFrame:
     """Target lines with a typed target, the month's period and a reject reason."""
-    fields = split_fields(F.col("line"))
-    raw = {name: field(fields, i) for i, name in enumerate(TARGET_FIELDS)}
-    target = parse_decimal(raw["target"])
-    period = month_label_period(raw["month_of_order_date"])
+    split = _split(lines, TARGET_FIELDS, {"_target": decimal_core(F.get(F.col("_f"), 2))})
+    split = split.withColumn("_period", month_label_period(F.col("month_of_order_date")))
+    target = decimal_value(F.col("_target"))
     reason = _reason(
-        ("blank_line", is_blank(F.col("line"))),
-        ("short_row", F.size(fields) < len(TARGET_FIELDS)),
+        ("blank_line", F.col("_blank")),
+        ("short_row", F.col("_n") < len(TARGET_FIELDS)),
         ("bad_number", target.isNull()),
-        ("empty_field", _any_empty([raw["month_of_order_date"], raw["category"]])),
-        ("bad_date", period.isNull()),
+        ("empty_field", _any_empty([F.col("month_of_order_date"), F.col("category")])),
+        ("bad_date", F.col("_period").isNull()),
     )
-    return lines.select(
-        *KEY,
-        "line",
-        raw["month_of_order_date"].alias("month_of_order_date"),
-        raw["category"].alias("category"),
-        target.alias("target"),
-        period.alias("sales_target_period"),
-        reason.alias("reason"),
+    return _settle(
+        split,
+        [
+            *[F.col(k) for k in KEY],
+            F.col("line"),
+            F.col("month_of_order_date"),
+            F.col("category"),
+            target.alias("target"),
+            F.col("_period").alias("sales_target_period"),
+            reason.alias("reason"),
+        ],
     )
 
 

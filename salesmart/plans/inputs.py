@@ -19,6 +19,21 @@ from salesmart.schemas import DATASETS, DETAILS, ORDERS, TARGETS
 from salesmart.sources import lines as line_sources
 
 
+def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Lines spread over at least as many tasks as the cluster has cores.
+
+    Parsing and validation cost far more than reading, so a scan that yields fewer
+    partitions than cores (a large file written as one row group, say) would leave
+    cores idle. Such a scan is hash-partitioned on the line key, which keeps the
+    split deterministic across task retries. A scan that is already wide enough is
+    left alone, so at scale no extra shuffle is added.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_name", "line_no")
+
+
 @dataclass
 class SalesInputs:
     orders_lines: DataFrame
@@ -28,7 +43,10 @@ class SalesInputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, input_dir: str) -> "SalesInputs":
         """Input lines (titles removed) of the three datasets in a landing folder."""
-        parts = {d: line_sources.skip_first_lines(line_sources.read_dataset_lines(spark, input_dir, d)) for d in DATASETS}
+        parts = {
+            d: spread(spark, line_sources.skip_first_lines(line_sources.read_dataset_lines(spark, input_dir, d)))
+            for d in DATASETS
+        }
         return cls(parts[ORDERS], parts[DETAILS], parts[TARGETS])
 
     def lines(self, dataset: str) -> DataFrame:
