@@ -9,17 +9,14 @@ Two physical forms are supported:
 * line tables (Parquet) that already hold (file_name, line_no, line), as kept by a
   landing process; the three tables are header_lines, detail_lines and target_lines;
 * folders of delivered text files (`list_of_orders/`, `order_details/`,
-  `sales_target/`), read with `spark.read.text`. Line numbers are rebuilt from the
-  scan position without collecting anything: each file split is read in order by one
-  task, so a row's offset within its split plus the line count of the file's earlier
-  splits gives its number.
+  `sales_target/`), each file read whole and cut into numbered lines in its task.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import DATASETS, DETAILS, ORDERS, TARGETS
@@ -41,39 +38,37 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
-def read_text_lines(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
-    """Delivered text files under `folder` as (file_name, line_no, line).
+def numbered_lines(files: DataFrame, dataset: str | None) -> DataFrame:
+    """(file_name, line_no, line) from (text, path) rows holding whole files.
 
-    file_name is the path relative to the folder's parent (e.g.
-    `order_details/2018/05/17/od-1.csv`) when `dataset` names the folder, else the
-    full path. CR LF and LF line ends are both removed.
+    Both CR LF and LF line ends are removed; a final line end does not make an
+    extra line. file_name is the path from the `dataset` folder on when `dataset`
+    is given (e.g. `order_details/2018/05/17/od-1.csv`), else the full path.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
-    # One row per file split: where its rows start and how many it holds.
-    splits = raw.groupBy("path", "block_start").agg(
-        F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("rows")
-    )
-    earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("lines_before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
-    numbered = raw.join(splits, ["path", "block_start"]).select(
-        "path",
-        (F.col("lines_before") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    body = F.regexp_replace(F.col("text"), r"\r?\n$", "")
     if dataset is not None:
         name = F.concat(F.lit(dataset + "/"), F.regexp_extract("path", r"/" + dataset + r"/(.*)$", 1))
     else:
         name = F.col("path")
-    return numbered.select(name.alias("file_name"), "line_no", "line")
+    lines = files.select(name.alias("file_name"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def read_text_lines(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
+    """Delivered text files under `folder` as (file_name, line_no, line).
+
+    Each file is read whole by one task and cut into lines there, so line numbers
+    are exact without any ordering across tasks; a single landed file must fit in
+    a task's memory, which delivered order files do by a wide margin.
+    """
+    files = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("path"))
+    )
+    return numbered_lines(files, dataset)
 
 
 def read_dataset_lines(spark: SparkSession, input_dir: str, dataset: str) -> DataFrame:

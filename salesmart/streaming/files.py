@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.sources.lines import numbered_lines
+
 # Files per micro-batch: enough to amortise the batch overhead, few enough to keep latency low.
 FILES_PER_TRIGGER = 64
 
@@ -35,11 +37,5 @@ def stream_file_lines(
         .load(folder)
         .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("path"))
     )
-    body = F.regexp_replace(F.col("text"), r"\r?\n$", "")
-    name = F.concat(F.lit(dataset + "/"), F.regexp_extract("path", r"/" + dataset + r"/(.*)$", 1))
-    lines = files.select(
-        name.alias("file_name"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
-    )
-    return lines.where(F.col("pos") > 0).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    lines = numbered_lines(files, dataset)
+    return lines.where(F.col("line_no") > 1)
