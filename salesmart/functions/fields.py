@@ -3,7 +3,7 @@
 Lines are split at every comma with no quoting convention: a quote is an ordinary
 character, so a quoted comma shifts the later fields, and empty fields are kept.
 Values are never trimmed or case-folded. Numbers follow the decimal syntax of the
-original files: optional surrounding white space, an optional sign, digits with an
+delivered files: optional surrounding white space, an optional sign, digits with an
 optional point and fraction, an optional exponent, or nan / inf in any case.
 """
 
@@ -45,7 +45,7 @@ def is_integer_text(text: Column) -> Column:
     return F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False))
 
 
-# Spellings of the special values accepted by the original files, in lower case.
+# Spellings of the special values accepted in delivered files, in lower case.
 NAN_SPELLINGS = ("nan", "+nan", "-nan")
 POSITIVE_INFINITY_SPELLINGS = ("inf", "+inf", "infinity", "+infinity")
 NEGATIVE_INFINITY_SPELLINGS = ("-inf", "-infinity")

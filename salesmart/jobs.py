@@ -118,6 +118,10 @@ def target_key_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
     return targets.target_key_collisions(_inputs(spark, input_dir).valid_targets)
 
 
+def target_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return targets.target_revisions(_inputs(spark, input_dir).valid_targets)
+
+
 def repeated_detail_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.repeated_detail_lines(_inputs(spark, input_dir).details_lines)
 

@@ -7,7 +7,7 @@ earlier ones, so the line with the greatest line_no wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.periods import month_label_period
@@ -58,6 +58,33 @@ def target_key_collisions(valid_targets: DataFrame) -> DataFrame:
     )
 
 
+def target_revisions(valid_targets: DataFrame) -> DataFrame:
+    """Every valid line of a target key that appears more than once, in file order.
+
+    revision numbers the key's lines from 1; previous_target is the value the line
+    replaces (NULL for the first) and change the difference. The target file does not
+    grow with the order data, so the per-key window stays small.
+    """
+    key = Window.partitionBy("month_of_order_date", "category")
+    ordered = key.orderBy("line_no", "file_name")
+    previous = F.lag("target").over(ordered)
+    return (
+        valid_targets.select(
+            "month_of_order_date",
+            "category",
+            "sales_target_period",
+            "line_no",
+            "target",
+            F.count(F.lit(1)).over(key).alias("_lines"),
+            F.row_number().over(ordered).cast("bigint").alias("revision"),
+            previous.alias("previous_target"),
+            (F.col("target") - previous).alias("change"),
+        )
+        .where(F.col("_lines") >= 2)
+        .drop("_lines")
+    )
+
+
 # Reference SQL (DuckDB) for the functions above.
 DEDUPE_SALES_TARGETS_SQL = f"""WITH {SALES_FACT_SQL}
 SELECT month_of_order_date, category, target, sales_target_period, line_no FROM tdd"""
@@ -70,3 +97,15 @@ TARGET_KEY_COLLISIONS_SQL = f"""WITH {VALID_ROWS_SQL}
 SELECT sales_target_period, category, count(*) AS valid_lines,
        count(DISTINCT month_of_order_date) AS labels, arg_max(target, line_no) AS last_target
 FROM tgt_v GROUP BY sales_target_period, category HAVING count(*) >= 2"""
+
+TARGET_REVISIONS_SQL = f"""WITH {VALID_ROWS_SQL},
+r AS (
+  SELECT month_of_order_date, category, sales_target_period, line_no, target,
+         count(*) OVER (PARTITION BY month_of_order_date, category) AS n,
+         row_number() OVER (PARTITION BY month_of_order_date, category ORDER BY line_no, file_name) AS revision,
+         lag(target) OVER (PARTITION BY month_of_order_date, category ORDER BY line_no, file_name) AS previous_target
+  FROM tgt_v
+)
+SELECT month_of_order_date, category, sales_target_period, line_no, target, revision, previous_target,
+       target - previous_target AS change
+FROM r WHERE n >= 2"""

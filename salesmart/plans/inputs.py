@@ -10,7 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import validate
 from salesmart.operators.enrich import sales_fact
@@ -49,6 +51,24 @@ class SalesInputs:
         }
         return cls(parts[ORDERS], parts[DETAILS], parts[TARGETS])
 
+    def keep_parsed_details(self) -> None:
+        """Persist the classified order lines so several outputs share one parse.
+
+        Parsing dominates the cost of a load, and the load reads the classified lines
+        for its strict checks, the fact rows and the rejects. The raw line text is kept
+        only on rejected rows, so what is stored is little more than the parsed
+        fields. Blocks lost with an executor are recomputed from the scan. Call before
+        any other property is used; `release` frees the storage.
+        """
+        parsed = self.classified_details.withColumn(
+            "line", F.when(F.col("reason").isNotNull(), F.col("line"))
+        )
+        self.__dict__["classified_details"] = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Free storage taken by `keep_parsed_details`."""
+        self.classified_details.unpersist()
+
     def lines(self, dataset: str) -> DataFrame:
         return {ORDERS: self.orders_lines, DETAILS: self.details_lines, TARGETS: self.targets_lines}[dataset]
 

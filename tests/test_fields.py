@@ -16,7 +16,7 @@ NUMBER_TEXTS = [
 
 
 def python_decimal(text):
-    """Decimal syntax of the original files: Python float() minus underscores and hex forms."""
+    """Decimal syntax of delivered files: Python float() minus underscores and hex forms."""
     if text is None or "_" in text:
         return None
     core = text.strip()
