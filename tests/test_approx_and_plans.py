@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from salesmart import jobs
+from salesmart.testing import diff
 
 
 def test_approx_distinct_customers_within_ten_percent(spark, data_dir):
@@ -59,10 +60,11 @@ def test_scan_prunes_and_pushes_filters(spark, data_dir):
 
 def test_results_do_not_depend_on_partitions(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    a = sorted(map(tuple, jobs.sales_vs_target(spark, folder).collect()))
+    a = jobs.sales_vs_target(spark, folder).collect()
     spark.conf.set("spark.sql.shuffle.partitions", "13")
     try:
-        b = sorted(map(tuple, jobs.sales_vs_target(spark, folder).collect()))
+        b = jobs.sales_vs_target(spark, folder).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
-    assert a == b
+    # Exact sums make the totals identical to the last bit, whatever the partitioning.
+    assert diff(a, b, digits=17) == ([], [])
