@@ -50,6 +50,19 @@ def work_dir(spark: SparkSession) -> str:
     return made
 
 
+def reused(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """`rows` written once to the shared checkpoint folder, for plans that read them twice.
+
+    A top-k report reads its totals twice (once for the k-th value, once to keep the
+    rows at or above it), and Spark does not share the work between a query and its
+    scalar subquery; without this the totals would be aggregated from every line twice.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_dir(spark) + "/checkpoints")
+    return rows.checkpoint(eager=True)
+
+
 def default_load_target(spark: SparkSession) -> LoadTarget:
     root = work_dir(spark) + "/salesmart"
     return LoadTarget(
@@ -256,11 +269,11 @@ def order_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_orders_by_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.top_orders_by_sales(order_totals(spark, input_dir))
+    return sales.top_orders_by_sales(reused(spark, order_totals(spark, input_dir)))
 
 
 def largest_orders_by_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.largest_orders_by_lines(order_totals(spark, input_dir))
+    return sales.largest_orders_by_lines(reused(spark, order_totals(spark, input_dir)))
 
 
 def loss_making_orders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -272,7 +285,7 @@ def customer_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.top_customers(customer_summary(spark, input_dir))
+    return sales.top_customers(reused(spark, customer_summary(spark, input_dir)))
 
 
 def new_vs_returning_customers(spark: SparkSession, input_dir: str) -> DataFrame:
