@@ -45,7 +45,7 @@ def numbered_lines(files: DataFrame, dataset: str | None) -> DataFrame:
     extra line. file_name is the path from the `dataset` folder on when `dataset`
     is given (e.g. `order_details/2018/05/17/od-1.csv`), else the full path.
     """
-    body = F.regexp_replace(F.col("text"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("text"), r"\r?\n\z", "")
     if dataset is not None:
         name = F.concat(F.lit(dataset + "/"), F.regexp_extract("path", r"/" + dataset + r"/(.*)$", 1))
     else:
