@@ -15,6 +15,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import groups, keys, targets
 from salesmart.plans import quality, report, sales
@@ -105,17 +106,21 @@ def rejected_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return _inputs(spark, input_dir).rejected
 
 
+def _all_classified(inputs: SalesInputs) -> DataFrame:
+    """(dataset, file_name, reason) for every input line of every dataset."""
+    out = None
+    for d in DATASETS:
+        part = inputs.classified(d).select(F.lit(d).alias("dataset"), "file_name", "reason")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def reject_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    inputs = _inputs(spark, input_dir)
-    return quality.reject_summary(inputs.rejected, line_sources.input_lines(spark, input_dir))
+    return quality.reject_summary(_all_classified(_inputs(spark, input_dir)))
 
 
 def file_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    inputs = _inputs(spark, input_dir)
-    classified = None
-    for d in DATASETS:
-        part = inputs.classified(d).select("file_name", "reason")
-        classified = part if classified is None else classified.unionByName(part)
+    classified = _all_classified(_inputs(spark, input_dir)).select("file_name", "reason")
     return quality.file_quality_report(classified, line_sources.landing_files(spark, input_dir))
 
 

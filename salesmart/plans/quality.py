@@ -8,7 +8,7 @@ classified input lines; none brings rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.fields import is_blank, split_fields
@@ -26,17 +26,25 @@ def split_input_fields(input_lines: DataFrame) -> DataFrame:
     )
 
 
-def reject_summary(rejected: DataFrame, input_lines: DataFrame) -> DataFrame:
-    """Rejected lines per (dataset, reason), with the dataset's input line count and the share."""
-    per_reason = rejected.groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("rejected"))
-    per_dataset = input_lines.groupBy("dataset").agg(F.count(F.lit(1)).alias("dataset_lines"))
-    # At most three datasets: the totals side is tiny, so it is broadcast.
-    return per_reason.join(F.broadcast(per_dataset), "dataset").select(
-        "dataset",
-        "reason",
-        "rejected",
-        "dataset_lines",
-        (F.col("rejected") / F.col("dataset_lines")).alias("share"),
+def reject_summary(classified: DataFrame) -> DataFrame:
+    """Rejected lines per (dataset, reason), with the dataset's input line count and the share.
+
+    `classified` holds (dataset, reason) for every input line, reason NULL when valid:
+    one grouped count gives both the per-reason and the per-dataset totals.
+    """
+    counts = classified.groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    # At most three datasets times six outcomes: the window runs over a handful of rows.
+    dataset_lines = F.sum("rejected").over(Window.partitionBy("dataset"))
+    return (
+        counts.select("dataset", "reason", "rejected", dataset_lines.cast("bigint").alias("dataset_lines"))
+        .where(F.col("reason").isNotNull())
+        .select(
+            "dataset",
+            "reason",
+            "rejected",
+            "dataset_lines",
+            (F.col("rejected") / F.col("dataset_lines")).alias("share"),
+        )
     )
 
 
