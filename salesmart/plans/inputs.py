@@ -44,12 +44,13 @@ class SalesInputs:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, input_dir: str) -> "SalesInputs":
-        """Input lines (titles removed) of the three datasets in a landing folder."""
-        parts = {
-            d: spread(spark, line_sources.skip_first_lines(line_sources.read_dataset_lines(spark, input_dir, d)))
-            for d in DATASETS
-        }
-        return cls(parts[ORDERS], parts[DETAILS], parts[TARGETS])
+        """Input lines (titles removed) of the three datasets in a landing folder.
+
+        Headers and order lines grow with the business and are spread over the
+        cores; the monthly target file stays a few hundred lines and is not.
+        """
+        parts = {d: line_sources.skip_first_lines(line_sources.read_dataset_lines(spark, input_dir, d)) for d in DATASETS}
+        return cls(spread(spark, parts[ORDERS]), spread(spark, parts[DETAILS]), parts[TARGETS])
 
     def keep_parsed_details(self) -> None:
         """Persist the classified order lines so several outputs share one parse.
