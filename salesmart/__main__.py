@@ -7,6 +7,8 @@
     spark-submit ... -m salesmart stream --input-dir s3://bucket/landing \\
         --output s3://bucket/stream/sales_fact [--until-caught-up]
 
+The stream writes fact rows under kind=fact and rejected lines under kind=reject.
+
 Table locations default to folders under the session's `spark.checkpoint.dir`.
 """
 
@@ -38,7 +40,6 @@ def _parser() -> argparse.ArgumentParser:
     stream = sub.add_parser("stream", help="append order-line files to a fact folder as they land")
     stream.add_argument("--input-dir", required=True)
     stream.add_argument("--output", required=True)
-    stream.add_argument("--rejects")
     stream.add_argument("--checkpoint")
     stream.add_argument("--until-caught-up", action="store_true", help="process the files present, then stop")
     return parser
@@ -62,12 +63,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     checkpoint = args.checkpoint or f"{root}/streams/{args.output.rstrip('/').split('/')[-1]}"
     inputs = SalesInputs.from_folder(spark, args.input_dir)
-    fact = StreamPaths(output=args.output, checkpoint=f"{checkpoint}/fact")
-    rejects = StreamPaths(output=args.rejects or f"{args.output.rstrip('/')}_rejects", checkpoint=f"{checkpoint}/rejects")
-    queries = start_sales_fact_stream(
-        spark, args.input_dir, inputs.valid_orders, inputs.targets, fact, rejects, available_now=args.until_caught_up
+    output = StreamPaths(output=args.output, checkpoint=checkpoint)
+    query = start_sales_fact_stream(
+        spark, args.input_dir, inputs.valid_orders, inputs.targets, output, available_now=args.until_caught_up
     )
-    await_all(*queries)
+    await_all(query)
     return 0
 
 

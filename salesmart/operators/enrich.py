@@ -23,15 +23,18 @@ from salesmart.operators.validate import VALID_ROWS_SQL
 from salesmart.schemas import SALES_FACT_COLUMNS
 
 
-def join_details_orders(details: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each valid line with every valid header of its order id (left join)."""
+def join_details_orders(details: DataFrame, orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each valid line with every valid header of its order id (left join).
+
+    The line's file_name and line_no come along when present, and any `keep` columns.
+    """
     header_cols = orders.select(
         "order_id", "order_date", "customer_name", "state", "city", "order_period"
     )
     line_cols = details.select(
         "order_id", "amount", "profit", "quantity", "category", "sub_category", *(
             [c for c in ("file_name", "line_no") if c in details.columns]
-        )
+        ), *keep
     )
     return line_cols.join(header_cols, "order_id", "left")
 

@@ -2,6 +2,7 @@
 
 from salesmart.__main__ import main
 from salesmart.sources.tables import read_table
+from salesmart.streaming.load import read_stream_fact, read_stream_rejects
 from tests.helpers import write_landing
 
 # Made up for the test.
@@ -17,5 +18,5 @@ def test_load_and_stream_commands(spark, scratch):
     assert read_table(spark, "cli_fact_rejects").count() == 1
     out = f"{scratch}/stream/fact"
     assert main(["stream", "--input-dir", folder, "--output", out, "--checkpoint", f"{scratch}/cp", "--until-caught-up"], spark) == 0
-    assert spark.read.parquet(out).count() == 1
-    assert spark.read.parquet(f"{out}_rejects").count() == 1
+    assert read_stream_fact(spark, out).count() == 1
+    assert read_stream_rejects(spark, out).count() == 1
