@@ -8,7 +8,7 @@ answer, so NaN propagates as it would in any double sum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Scale of the exact accumulator: amounts carry at most a few decimals.
@@ -23,12 +23,19 @@ def _finite(value: Column) -> Column:
     return ~F.isnan(value) & (F.abs(value) < _EXACT_LIMIT)
 
 
-def exact_sum(value: Column) -> Column:
-    """Sum of a double column, computed exactly unless the group holds NaN or infinity."""
+def exact_sum(value: Column, window: WindowSpec | None = None) -> Column:
+    """Sum of a double column, computed exactly unless the group holds NaN or infinity.
+
+    With `window`, the same sum over each row's window frame (a running total, say).
+    """
+
+    def agg(c: Column) -> Column:
+        return c if window is None else c.over(window)
+
     finite = _finite(value)
-    has_special = F.max(F.when(value.isNotNull() & ~finite, F.lit(1)))
-    exact = F.sum(F.when(finite, value.cast(_EXACT))).cast("double")
-    return F.when(has_special.isNotNull(), F.sum(value)).otherwise(exact)
+    has_special = agg(F.max(F.when(value.isNotNull() & ~finite, F.lit(1))))
+    exact = agg(F.sum(F.when(finite, value.cast(_EXACT)))).cast("double")
+    return F.when(has_special.isNotNull(), agg(F.sum(value))).otherwise(exact)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -36,11 +43,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator != 0, numerator / denominator)
 
 
-def sql_exact_sum(expr: str) -> str:
-    """DuckDB text of `exact_sum`, for reference SQL."""
+def sql_exact_sum(expr: str, over: str = "") -> str:
+    """DuckDB text of `exact_sum`, for reference SQL; `over` is a window clause such as `OVER w`."""
     return (
-        f"CASE WHEN bool_or(isnan({expr}) OR isinf({expr})) THEN sum({expr}) "
-        f"ELSE sum(CASE WHEN NOT (isnan({expr}) OR isinf({expr})) THEN {expr}::DECIMAL(38,6) END)::DOUBLE END"
+        f"CASE WHEN bool_or(isnan({expr}) OR isinf({expr})) {over} THEN sum({expr}) {over} "
+        f"ELSE (sum(CASE WHEN NOT (isnan({expr}) OR isinf({expr})) THEN {expr}::DECIMAL(38,6) END) {over})::DOUBLE END"
     )
 
 

@@ -161,6 +161,11 @@ def duplicate_order_headers(spark: SparkSession, input_dir: str) -> DataFrame:
     return keys.duplicate_order_headers(inputs.valid_orders, inputs.valid_details)
 
 
+def rejected_order_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    inputs = _inputs(spark, input_dir)
+    return keys.rejected_order_ids(inputs.classified_details, inputs.valid_orders)
+
+
 def cogroup_orders_details(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = _inputs(spark, input_dir)
     return groups.cogroup_orders_details(inputs.valid_orders, inputs.valid_details)
@@ -219,6 +224,10 @@ def yearly_sales_vs_target(spark: SparkSession, input_dir: str) -> DataFrame:
     return sales.yearly_sales_vs_target(sales_vs_target(spark, input_dir))
 
 
+def category_sales_vs_target_ytd(spark: SparkSession, input_dir: str) -> DataFrame:
+    return sales.category_sales_vs_target_ytd(sales_vs_target(spark, input_dir))
+
+
 def fanout_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = _inputs(spark, input_dir)
     return quality.fanout_reconciliation(inputs.valid_details, inputs.fact())

@@ -72,6 +72,37 @@ def yearly_sales_vs_target(monthly: DataFrame) -> DataFrame:
     return grouped.withColumn("attainment", ratio(F.col("sales"), F.col("target")))
 
 
+def category_sales_vs_target_ytd(monthly: DataFrame) -> DataFrame:
+    """Per category and month: sales and target so far in the calendar year, and attainment.
+
+    Running totals over the monthly rows of `sales_vs_target` (months with sales), in
+    month order within each category and year, the view a sales dashboard keeps. A
+    month without a target adds nothing to the year-to-date target. The window works
+    on one row per category and month, so its partitions stay small at any input size.
+    """
+    by_month = monthly.where(F.col("order_period").isNotNull()).select(
+        "category",
+        F.substring("order_period", 1, 4).cast("int").alias("year"),
+        "order_period",
+        "sales",
+        "target",
+    )
+    so_far = (
+        Window.partitionBy("category", "year")
+        .orderBy("order_period")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return by_month.select(
+        "category",
+        "year",
+        "order_period",
+        "sales",
+        "target",
+        exact_sum(F.col("sales"), so_far).alias("ytd_sales"),
+        exact_sum(F.col("target"), so_far).alias("ytd_target"),
+    ).withColumn("ytd_attainment", ratio(F.col("ytd_sales"), F.col("ytd_target")))
+
+
 def monthly_sales(fact: DataFrame) -> DataFrame:
     """Totals per calendar month of the order date (NULL month: lines without a header)."""
     return fact.groupBy("order_period").agg(_lines(), _orders(), *_totals())
@@ -269,6 +300,15 @@ y AS (
 )
 SELECT *, {sql_ratio('sales', 'target')} AS attainment FROM y"""
 
+_SQL_SO_FAR = "OVER (PARTITION BY category, year ORDER BY order_period ROWS UNBOUNDED PRECEDING)"
+
+CATEGORY_SALES_VS_TARGET_YTD_SQL = f"""WITH {SALES_FACT_SQL}, m AS ({_SQL_MONTHLY}),
+c AS (SELECT category, left(order_period, 4)::INT AS year, order_period, sales, target
+      FROM m WHERE order_period IS NOT NULL),
+r AS (SELECT *, {sql_exact_sum('sales', _SQL_SO_FAR)} AS ytd_sales,
+             {sql_exact_sum('target', _SQL_SO_FAR)} AS ytd_target FROM c)
+SELECT *, {sql_ratio('ytd_sales', 'ytd_target')} AS ytd_attainment FROM r"""
+
 MONTHLY_SALES_SQL = f"""WITH {SALES_FACT_SQL}
 SELECT order_period, count(*) AS lines, count(DISTINCT order_id) AS orders, {_SQL_TOTALS}
 FROM fact GROUP BY order_period"""
