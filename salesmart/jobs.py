@@ -13,6 +13,7 @@ named by `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from salesmart.sources.tables import read_table
 _LOCAL_WORK_DIR = "spark.salesmart.localWorkDir"
 
 FACT_TABLE = "salesmart_sales_fact"
+FACT_BY_PERIOD_TABLE = "salesmart_sales_fact_by_period"
 REJECT_TABLE = "salesmart_rejected_rows"
 
 
@@ -75,6 +77,17 @@ def default_load_target(spark: SparkSession) -> LoadTarget:
     )
 
 
+def by_period_load_target(spark: SparkSession) -> LoadTarget:
+    """The default target with the fact table partitioned by order month."""
+    root = work_dir(spark) + "/salesmart"
+    return replace(
+        default_load_target(spark),
+        fact_table=FACT_BY_PERIOD_TABLE,
+        fact_location=f"{root}/tables/sales_fact_by_period",
+        fact_partition_by=("order_period",),
+    )
+
+
 def _inputs(spark: SparkSession, input_dir: str) -> SalesInputs:
     return SalesInputs.from_folder(spark, input_dir)
 
@@ -208,6 +221,16 @@ def sales_fact_readback(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, FACT_TABLE)
 
 
+def sales_fact_by_period_partition(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load `input_dir` into a fact table partitioned by order month; its rows.
+
+    A filter on `order_period` over this table reads only the matching month folders
+    (partition pruning), so a monthly report at scale scans one month, not the history.
+    Lines without a header land in the NULL-month partition.
+    """
+    return load_sales_fact(spark, input_dir, by_period_load_target(spark))
+
+
 def fact(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fact rows of `input_dir`, computed and not written."""
     return _inputs(spark, input_dir).fact()

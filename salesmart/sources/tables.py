@@ -20,21 +20,27 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_table_if_needed(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
-    """CREATE TABLE IF NOT EXISTS `table` (schema) USING parquet LOCATION `location`.
+def create_table_if_needed(
+    spark: SparkSession, table: str, schema: StructType, location: str, partition_by: tuple[str, ...] = ()
+) -> None:
+    """CREATE TABLE IF NOT EXISTS `table` (schema) USING parquet [PARTITIONED BY ...] LOCATION `location`.
 
     The namespace is created too when the name is qualified. An existing table must
-    have the same column names and types, in the same order.
+    have the same column names and types, in the same order (partition columns last,
+    where Spark keeps them).
     """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
     if spark.catalog.tableExists(table):
         existing = spark.table(table).schema
-        if [(f.name, f.dataType) for f in existing.fields] != [(f.name, f.dataType) for f in schema.fields]:
+        fields = [f for f in schema.fields if f.name not in partition_by]
+        fields += [schema[name] for name in partition_by]
+        if [(f.name, f.dataType) for f in existing.fields] != [(f.name, f.dataType) for f in fields]:
             raise ValueError(f"table {table} exists with a different schema: {existing.simpleString()}")
         return
     escaped = location.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet LOCATION '{escaped}'")
+    partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{partitioned} LOCATION '{escaped}'")
 
 
 def _path(spark: SparkSession, path: str):
@@ -62,8 +68,15 @@ def stage(rows: DataFrame, staging: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, table: str, staged: DataFrame, schema: StructType) -> None:
-    """Overwrite every row of `table` with the staged rows, columns matched by name."""
-    staged.select(*[f.name for f in schema.fields]).write.insertInto(table, overwrite=True)
+    """Overwrite every row of `table` with the staged rows, columns matched by name.
+
+    A partitioned table is replaced whole too (static overwrite): partitions the new
+    rows do not fill are removed. Each task writes the partitions its rows fall in,
+    sorted locally; no shuffle gathers a partition, so a month holding a third of all
+    rows is still written by every task that holds some of it.
+    """
+    writer = staged.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "static")
+    writer.insertInto(table, overwrite=True)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:

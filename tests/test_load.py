@@ -1,8 +1,13 @@
 """The batch load: tables created, replaced in full, untouched by a failed or refused run."""
 
+import re
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.plans.load import LoadTarget, StrictLoadError, load_sales_fact
+from salesmart.schemas import SALES_FACT_COLUMNS
 from salesmart.sources.tables import read_table
 from tests.helpers import write_landing
 
@@ -81,3 +86,22 @@ def test_failed_transform_keeps_old_rows(spark, scratch, monkeypatch):
     with pytest.raises(RuntimeError):
         load_sales_fact(spark, good, target)
     assert read_table(spark, target.fact_table).count() == before
+
+
+def test_fact_partitioned_by_month_replaces_and_prunes(spark, scratch):
+    target = replace(_target(scratch, "by_month"), fact_partition_by=("order_period",))
+    # Made up for the test: a line whose order has no header lands in the NULL month.
+    folder = write_landing(f"{scratch}/in1", CLEAN_HEADERS, [*CLEAN_DETAILS, "B-9,1,1,1,Toys,Cars"], CLEAN_TARGETS)
+    rows = load_sales_fact(spark, folder, target)
+    assert rows.columns == list(SALES_FACT_COLUMNS)
+    assert sorted(str(r["order_period"]) for r in rows.collect()) == ["2018-04", "2018-04", "2018-05", "None"]
+
+    april = read_table(spark, target.fact_table).where(F.col("order_period") == "2018-04")
+    plan = april._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*order_period#\d+ = 2018-04", plan), plan
+    assert april.count() == 2
+
+    # A second load replaces every partition, including months the new rows do not fill.
+    folder = write_landing(f"{scratch}/in2", CLEAN_HEADERS[1:], CLEAN_DETAILS[2:], CLEAN_TARGETS)
+    rows = load_sales_fact(spark, folder, target).collect()
+    assert [(r["order_id"], r["order_period"]) for r in rows] == [("B-2", "2018-05")]
