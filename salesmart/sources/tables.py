@@ -71,12 +71,16 @@ def replace_table(spark: SparkSession, table: str, staged: DataFrame, schema: St
     """Overwrite every row of `table` with the staged rows, columns matched by name.
 
     A partitioned table is replaced whole too (static overwrite): partitions the new
-    rows do not fill are removed. Each task writes the partitions its rows fall in,
-    sorted locally; no shuffle gathers a partition, so a month holding a third of all
-    rows is still written by every task that holds some of it.
+    rows do not fill are removed. Its rows are first rebalanced on the partition
+    columns, so each partition is written as a few files rather than one small file
+    per task and partition; adaptive execution splits a partition holding a third
+    of all rows over several tasks and merges small ones.
     """
-    writer = staged.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "static")
-    writer.insertInto(table, overwrite=True)
+    rows = staged.select(*spark.table(table).columns)
+    partition_by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.option("partitionOverwriteMode", "static").insertInto(table, overwrite=True)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
