@@ -2,7 +2,7 @@
 
     spark-submit --py-files salesmart.zip -m salesmart load \\
         --input-dir s3://bucket/landing --fact-table sales.sales_fact \\
-        --fact-location s3://bucket/warehouse/sales_fact [--strict]
+        --fact-location s3://bucket/warehouse/sales_fact [--strict] [--partition-by-month]
 
     spark-submit ... -m salesmart stream --input-dir s3://bucket/landing \\
         --output s3://bucket/stream/sales_fact [--until-caught-up]
@@ -36,6 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--reject-table")
     load.add_argument("--reject-location")
     load.add_argument("--strict", action="store_true", help="refuse input with unreadable lines or one-sided order ids")
+    load.add_argument(
+        "--partition-by-month", action="store_true", help="write the fact table in one folder per order_period"
+    )
 
     stream = sub.add_parser("stream", help="append order-line files to a fact folder as they land")
     stream.add_argument("--input-dir", required=True)
@@ -57,6 +60,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             reject_table=args.reject_table or f"{args.fact_table}_rejects",
             reject_location=args.reject_location or f"{root}/tables/{name}_rejects",
             staging_parent=f"{root}/staging",
+            fact_partition_by=("order_period",) if args.partition_by_month else (),
         )
         rows = load_sales_fact(spark, args.input_dir, target, strict=args.strict).count()
         print(f"{args.fact_table}: {rows} rows")

@@ -20,3 +20,11 @@ def test_load_and_stream_commands(spark, scratch):
     assert main(["stream", "--input-dir", folder, "--output", out, "--checkpoint", f"{scratch}/cp", "--until-caught-up"], spark) == 0
     assert read_stream_fact(spark, out).count() == 1
     assert read_stream_rejects(spark, out).count() == 1
+
+
+def test_load_command_partitions_by_month(spark, scratch):
+    folder = write_landing(f"{scratch}/in", HEADERS, DETAILS, TARGETS)
+    args = ["load", "--input-dir", folder, "--fact-table", "cli_month_fact", "--fact-location", f"{scratch}/month"]
+    assert main([*args, "--partition-by-month"], spark) == 0
+    assert [c.name for c in spark.catalog.listColumns("cli_month_fact") if c.isPartition] == ["order_period"]
+    assert [r["order_period"] for r in read_table(spark, "cli_month_fact").collect()] == ["2018-04"]
