@@ -12,7 +12,6 @@ named by `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
-import tempfile
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,47 +24,13 @@ from salesmart.plans.load import LoadTarget, load_sales_fact
 from salesmart.schemas import DATASETS
 from salesmart.sources import lines as line_sources
 from salesmart.sources.tables import read_table
-
-# Session setting that remembers a work folder made for a local session.
-_LOCAL_WORK_DIR = "spark.salesmart.localWorkDir"
+from salesmart.workspace import checkpointed, work_dir
 
 FACT_TABLE = "salesmart_sales_fact"
 FACT_BY_PERIOD_TABLE = "salesmart_sales_fact_by_period"
 REJECT_TABLE = "salesmart_rejected_rows"
 
 
-def work_dir(spark: SparkSession) -> str:
-    """The shared folder for tables, checkpoints and staging: `spark.checkpoint.dir`.
-
-    On a local-mode session without that setting a private temporary folder is
-    made once per session; a cluster session must name a shared folder.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    remembered = spark.conf.get(_LOCAL_WORK_DIR, None)
-    if remembered:
-        return remembered
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    made = tempfile.mkdtemp(prefix="salesmart-")
-    spark.conf.set(_LOCAL_WORK_DIR, made)
-    return made
-
-
-def reused(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """`rows` written once to the shared checkpoint folder, for plans that read them twice.
-
-    A top-k report reads its totals twice (once for the k-th value, once to keep the
-    rows at or above it), and Spark does not share the work between a query and its
-    scalar subquery; without this the totals would be aggregated from every line twice.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_dir(spark) + "/checkpoints")
-    return rows.checkpoint(eager=True)
-
-
 def default_load_target(spark: SparkSession) -> LoadTarget:
     root = work_dir(spark) + "/salesmart"
     return LoadTarget(
@@ -306,11 +271,11 @@ def order_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_orders_by_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.top_orders_by_sales(reused(spark, order_totals(spark, input_dir)))
+    return sales.top_orders_by_sales(checkpointed(order_totals(spark, input_dir)))
 
 
 def largest_orders_by_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.largest_orders_by_lines(reused(spark, order_totals(spark, input_dir)))
+    return sales.largest_orders_by_lines(checkpointed(order_totals(spark, input_dir)))
 
 
 def loss_making_orders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -322,7 +287,7 @@ def customer_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.top_customers(reused(spark, customer_summary(spark, input_dir)))
+    return sales.top_customers(checkpointed(customer_summary(spark, input_dir)))
 
 
 def new_vs_returning_customers(spark: SparkSession, input_dir: str) -> DataFrame:
