@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.rows import in_slices, with_columns
+from salesmart.llm.rows import in_slices, with_columns, without_rows
 from salesmart.llm.words import blocks, mix, shingle_hashes, word_hashes
 from salesmart.workspace import checkpointed
 
@@ -166,5 +166,4 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "t
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps: the first of each class."""
-    dropped = near_duplicates(docs, id_column, column).where("not kept").select(F.col("row").alias("__row"))
-    return docs.withColumn("__row", F.monotonically_increasing_id()).join(dropped, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return without_rows(docs, near_duplicates(docs, id_column, column).where("not kept"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import kneser_ney
-from salesmart.llm.rows import with_columns
+from salesmart.llm.rows import with_columns, without_rows
 from salesmart.llm.words import ASCII_SPACE, blocks, shingle_hashes, word_hashes
 from salesmart.workspace import checkpointed
 
@@ -103,3 +103,9 @@ def assess(docs: DataFrame, keep: Sequence[str] = ("doc_id",), column: str = "te
     new = {"base_failed": failed, "perplexity": F.pow(F.lit(10.0), -usual), "kept": ~failed & F.coalesce(inside, F.lit(False))}
     old = [c for c in scored.columns if c not in new and not c.startswith("__")]
     return judged.select(*[F.col(f"`{c}`") for c in old], *[value.alias(name) for name, value in new.items()])
+
+
+def passing(docs: DataFrame, column: str = "text", language: str = "lang") -> DataFrame:
+    """The rows of `docs` that `assess` keeps."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{column}`"), F.col(f"`{language}`"))
+    return without_rows(docs, assess(numbered, ["row"], column, language).where("not kept"))

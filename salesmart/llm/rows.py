@@ -46,3 +46,9 @@ def with_columns(
             )
 
     return narrow.mapInArrow(rows, fields)
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """`docs` without the rows whose monotonically_increasing_id is in `dropped` (row)."""
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    return numbered.join(dropped.select(F.col("row").alias("__row")), "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

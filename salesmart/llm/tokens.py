@@ -8,6 +8,7 @@ other white space is encoded whole, because there the pieces could merge.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 import numpy as np
@@ -87,7 +88,7 @@ _loaded: dict[str, WordTokenizer] = {}
 
 
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer at `path`, loaded once in each process."""
+    """The tokenizer at `path`, loaded once in each process. A relative path starts at this machine's TOKENIZER_DIR."""
     if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
+        _loaded[path] = WordTokenizer(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path))
     return _loaded[path]
