@@ -43,7 +43,8 @@ class WordTokenizer:
         self._whole = np.zeros(0, dtype=bool)  # words that touch other white space
 
     def encode_whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        # The fast call leaves out the places of tokens in the text.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
     def _learn(self) -> None:
         """Encode the words numbered since the last call, in one text."""
