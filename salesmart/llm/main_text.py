@@ -120,7 +120,8 @@ def repeated(tokens: np.ndarray, page: np.ndarray, words: int = REPEAT_WORDS, pa
         rank = np.unique(rank * (len(rank) + 2) + later + 1, return_inverse=True)[1].astype(np.int64)
         depth *= 2
     inside = np.zeros(len(tokens), dtype=bool)
-    inside[: len(tokens) - depth + 1] = page[: len(tokens) - depth + 1] == page[depth - 1 :]
+    starting = max(len(tokens) - depth + 1, 0)
+    inside[:starting] = page[:starting] == page[len(page) - starting :]
     found = np.unique(np.stack([rank[inside], page[inside]]), axis=1)[0]
     common = np.bincount(found, minlength=len(rank) + 1)[rank] >= pages
     starts = np.zeros(len(tokens) + depth, dtype=np.int64)
