@@ -127,6 +127,52 @@ def components(links: DataFrame) -> DataFrame:
         now = checkpointed(tied.distinct())
 
 
+def links(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose texts resemble each other, from (row, runs) rows."""
+    wide = (
+        pairs.join(runs.select(F.col("row").alias("a"), F.col("runs").alias("runs_a")), "a")
+        .join(runs.select(F.col("row").alias("b"), F.col("runs").alias("runs_b")), "b")
+        .select("a", "b", "runs_a", "runs_b")
+    )
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            same = [resembles(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(same, type=pa.bool_()))
+
+    return wide.mapInArrow(alike, "a long, b long")
+
+
+def further_candidates(keyed: DataFrame, attempt: int) -> DataFrame:
+    """Pairs (a, b) of nodes from different classes, from (node, root, key) rows: each node with two others drawn for each of its keys."""
+    draw = F.xxhash64("key", "node", F.lit(attempt))
+    node = F.struct("node", "root")
+    drawn = keyed.groupBy("key").agg(F.array(F.min_by(node, draw), F.max_by(node, draw)).alias("drawn"))
+    pairs = keyed.join(drawn, "key").select("node", "root", F.explode("drawn").alias("other")).where("root <> other.root")
+    return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+
+
+def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
+    """(node, root) for the linked ones of the nodes (node, keys).
+
+    In a large group, two texts may be like each other but like neither end of their
+    buckets. So buckets that still hold several classes are searched again with other texts
+    in the place of the ends, until that finds no more links.
+    """
+    found = links(checkpointed(candidates(nodes.select("node", F.explode("keys").alias("key")))), runs)
+    classes, attempt = components(found), 0
+    rooted = nodes.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.explode("keys").alias("key"))
+    several = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_keys = checkpointed(rooted.join(several, "key", "left_semi").select("node", "key"))
+    while True:
+        keyed = open_keys.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "key")
+        found = checkpointed(links(further_candidates(keyed, attempt), runs))
+        if found.isEmpty():
+            return classes
+        known = classes.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        classes, attempt = components(known.unionByName(found)), attempt + 1
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
     """For each row of `docs`: row, its id, class_id, kept.
 
@@ -141,20 +187,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "t
     # Copies meet once: the first row of each content stands for all.
     contents = checkpointed(sketched.groupBy("content").agg(F.min("row").alias("node"), F.min_by("id", "row").alias("id")))
     nodes = sketched.select(F.col("row").alias("node"), "keys").join(contents.select("node"), "node", "left_semi")
-    pairs = checkpointed(candidates(nodes.select("node", F.explode("keys").alias("key"))))
-    runs = sketched.select("row", "runs")
-    wide = (
-        pairs.join(runs.select(F.col("row").alias("a"), F.col("runs").alias("runs_a")), "a")
-        .join(runs.select(F.col("row").alias("b"), F.col("runs").alias("runs_b")), "b")
-        .select("a", "b", "runs_a", "runs_b")
-    )
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            same = [resembles(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(same, type=pa.bool_()))
-
-    classes = components(wide.mapInArrow(alike, "a long, b long"))
+    classes = classes_of(nodes, sketched.select("row", "runs"))
     roots = classes.join(contents.select(F.col("node").alias("root"), F.col("id").alias("class_id")), "root")
     named = contents.join(roots, "node", "left").select(
         "content", F.coalesce("root", "node").alias("first"), F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id")
