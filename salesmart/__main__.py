@@ -59,7 +59,6 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             fact_location=args.fact_location or f"{root}/tables/{name}",
             reject_table=args.reject_table or f"{args.fact_table}_rejects",
             reject_location=args.reject_location or f"{root}/tables/{name}_rejects",
-            staging_parent=f"{root}/staging",
             fact_partition_by=("order_period",) if args.partition_by_month else (),
         )
         rows = load_sales_fact(spark, args.input_dir, target, strict=args.strict).count()

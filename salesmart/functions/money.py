@@ -2,8 +2,9 @@
 
 Money is stored as double, but summed as an exact decimal so that a total does not
 depend on how rows were partitioned or in which order partial sums were combined.
-A NaN, an infinity or a huge value in a group makes the plain double sum the
-answer, so NaN propagates as it would in any double sum.
+That holds for groups whose values all have at most six decimals. Any other value in a
+group (a finer or huge one, NaN, an infinity) makes the plain double sum the answer, so
+no part of an amount is lost and NaN propagates as it would in any double sum.
 """
 
 from __future__ import annotations
@@ -11,20 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# Scale of the exact accumulator: amounts carry at most a few decimals.
 _EXACT = "decimal(24,6)"
 
 
-# Values at or above this magnitude are summed as doubles; they would not fit the accumulator.
-_EXACT_LIMIT = 1e17
-
-
-def _finite(value: Column) -> Column:
-    return ~F.isnan(value) & (F.abs(value) < _EXACT_LIMIT)
-
-
 def exact_sum(value: Column, window: WindowSpec | None = None) -> Column:
-    """Sum of a double column, computed exactly unless the group holds NaN or infinity.
+    """Sum of a double column, computed exactly if every value in the group fits the decimal.
 
     With `window`, the same sum over each row's window frame (a running total, say).
     """
@@ -32,10 +24,10 @@ def exact_sum(value: Column, window: WindowSpec | None = None) -> Column:
     def agg(c: Column) -> Column:
         return c if window is None else c.over(window)
 
-    finite = _finite(value)
-    has_special = agg(F.max(F.when(value.isNotNull() & ~finite, F.lit(1))))
-    exact = agg(F.sum(F.when(finite, value.cast(_EXACT)))).cast("double")
-    return F.when(has_special.isNotNull(), agg(F.sum(value))).otherwise(exact)
+    exact = value.try_cast(_EXACT)
+    fits = F.coalesce(exact.cast("double") == value, F.lit(False))
+    has_other = agg(F.max(value.isNotNull() & ~fits))
+    return F.when(has_other, agg(F.sum(value))).otherwise(agg(F.sum(exact)).cast("double"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -45,9 +37,10 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def sql_exact_sum(expr: str, over: str = "") -> str:
     """DuckDB text of `exact_sum`, for reference SQL; `over` is a window clause such as `OVER w`."""
+    exact = f"TRY_CAST({expr} AS DECIMAL(38,6))"
     return (
-        f"CASE WHEN bool_or(isnan({expr}) OR isinf({expr})) {over} THEN sum({expr}) {over} "
-        f"ELSE (sum(CASE WHEN NOT (isnan({expr}) OR isinf({expr})) THEN {expr}::DECIMAL(38,6) END) {over})::DOUBLE END"
+        f"CASE WHEN bool_or(coalesce({exact}::DOUBLE <> {expr}, ({expr}) IS NOT NULL)) {over} THEN sum({expr}) {over} "
+        f"ELSE (sum({exact}) {over})::DOUBLE END"
     )
 
 

@@ -38,7 +38,6 @@ def default_load_target(spark: SparkSession) -> LoadTarget:
         fact_location=f"{root}/tables/sales_fact",
         reject_table=REJECT_TABLE,
         reject_location=f"{root}/tables/rejected_rows",
-        staging_parent=f"{root}/staging",
     )
 
 
@@ -201,11 +200,16 @@ def fact(spark: SparkSession, input_dir: str) -> DataFrame:
     return _inputs(spark, input_dir).fact()
 
 
+def summed_fact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fact rows of `input_dir` summed up per order, category and sub-category."""
+    return _inputs(spark, input_dir).summed_fact()
+
+
 # ---- reports over the fact rows ----------------------------------------------
 
 
 def sales_vs_target(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.sales_vs_target(fact(spark, input_dir))
+    return sales.sales_vs_target(summed_fact(spark, input_dir))
 
 
 def yearly_sales_vs_target(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -231,23 +235,23 @@ def targets_without_sales(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.monthly_sales(fact(spark, input_dir))
+    return sales.monthly_sales(summed_fact(spark, input_dir))
 
 
 def daily_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.daily_sales(fact(spark, input_dir))
+    return sales.daily_sales(summed_fact(spark, input_dir))
 
 
 def sales_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.sales_by_state(fact(spark, input_dir))
+    return sales.sales_by_state(summed_fact(spark, input_dir))
 
 
 def sales_by_city(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.sales_by_city(fact(spark, input_dir))
+    return sales.sales_by_city(summed_fact(spark, input_dir))
 
 
 def sales_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.sales_by_category(fact(spark, input_dir))
+    return sales.sales_by_category(summed_fact(spark, input_dir))
 
 
 def sub_category_rank(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -255,11 +259,11 @@ def sub_category_rank(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def state_monthly_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.state_monthly_sales(fact(spark, input_dir))
+    return sales.state_monthly_sales(summed_fact(spark, input_dir))
 
 
 def category_share_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.category_share_by_state(fact(spark, input_dir))
+    return sales.category_share_by_state(summed_fact(spark, input_dir))
 
 
 def month_over_month_growth(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -267,15 +271,15 @@ def month_over_month_growth(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.order_totals(fact(spark, input_dir))
+    return sales.order_totals(summed_fact(spark, input_dir))
 
 
 def top_orders_by_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.top_orders_by_sales(checkpointed(order_totals(spark, input_dir)))
+    return sales.top_orders_by_sales(order_totals(spark, input_dir))
 
 
 def largest_orders_by_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.largest_orders_by_lines(checkpointed(order_totals(spark, input_dir)))
+    return sales.largest_orders_by_lines(order_totals(spark, input_dir))
 
 
 def loss_making_orders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -283,23 +287,23 @@ def loss_making_orders(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def customer_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.customer_summary(fact(spark, input_dir))
+    return sales.customer_summary(summed_fact(spark, input_dir))
 
 
 def top_customers(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.top_customers(checkpointed(customer_summary(spark, input_dir)))
+    return sales.top_customers(customer_summary(spark, input_dir))
 
 
 def new_vs_returning_customers(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.new_vs_returning_customers(fact(spark, input_dir))
+    return sales.new_vs_returning_customers(summed_fact(spark, input_dir))
 
 
 def average_order_value_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.average_order_value_by_month(fact(spark, input_dir))
+    return sales.average_order_value_by_month(summed_fact(spark, input_dir))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sales.approx_distinct_customers_by_month(fact(spark, input_dir))
+    return sales.approx_distinct_customers_by_month(summed_fact(spark, input_dir))
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -307,4 +311,4 @@ def approx_amount_quantiles_by_category(spark: SparkSession, input_dir: str) ->
 
 
 def report_pages(spark: SparkSession, input_dir: str) -> DataFrame:
-    return report.report_pages(fact(spark, input_dir))
+    return report.report_pages(checkpointed(summed_fact(spark, input_dir)))

@@ -18,22 +18,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import exact_sum
 from salesmart.operators.broadcast import broadcast_if_small
 from salesmart.operators.validate import VALID_ROWS_SQL
 from salesmart.schemas import SALES_FACT_COLUMNS
 
 
+def summed_lines(details: DataFrame) -> DataFrame:
+    """Valid lines summed up per order, category and sub-category; `lines` says how many each row stands for.
+
+    An order with a large share of all lines enters the header join as a few rows.
+    """
+    return details.groupBy("order_id", "category", "sub_category").agg(
+        exact_sum(F.col("amount")).alias("amount"),
+        exact_sum(F.col("profit")).alias("profit"),
+        F.sum("quantity").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def join_details_orders(details: DataFrame, orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each valid line with every valid header of its order id (left join).
 
-    The line's file_name and line_no come along when present, and any `keep` columns.
+    The line's file_name, line_no and lines come along when present, and any `keep` columns.
     """
     header_cols = orders.select(
         "order_id", "order_date", "customer_name", "state", "city", "order_period"
     )
     line_cols = details.select(
         "order_id", "amount", "profit", "quantity", "category", "sub_category", *(
-            [c for c in ("file_name", "line_no") if c in details.columns]
+            [c for c in ("file_name", "line_no", "lines") if c in details.columns]
         ), *keep
     )
     return line_cols.join(header_cols, "order_id", "left")

@@ -10,15 +10,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import validate
-from salesmart.operators.enrich import sales_fact
+from salesmart.operators.enrich import sales_fact, summed_lines
 from salesmart.operators.targets import dedupe_sales_targets
 from salesmart.schemas import DATASETS, DETAILS, ORDERS, TARGETS
 from salesmart.sources import lines as line_sources
+from salesmart.workspace import checkpointed
 
 
 def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
@@ -53,22 +53,17 @@ class SalesInputs:
         return cls(spread(spark, parts[ORDERS]), spread(spark, parts[DETAILS]), parts[TARGETS])
 
     def keep_parsed_details(self) -> None:
-        """Persist the classified order lines so several outputs share one parse.
+        """Write the classified order lines to the shared work folder, so several outputs share one parse.
 
         Parsing dominates the cost of a load, and the load reads the classified lines
         for its strict checks, the fact rows and the rejects. The raw line text is kept
         only on rejected rows, so what is stored is little more than the parsed
-        fields. Blocks lost with an executor are recomputed from the scan. Call before
-        any other property is used; `release` frees the storage.
+        fields. Call before any other property is used.
         """
         parsed = self.classified_details.withColumn(
             "line", F.when(F.col("reason").isNotNull(), F.col("line"))
         )
-        self.__dict__["classified_details"] = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def release(self) -> None:
-        """Free storage taken by `keep_parsed_details`."""
-        self.classified_details.unpersist()
+        self.__dict__["classified_details"] = checkpointed(parsed)
 
     def lines(self, dataset: str) -> DataFrame:
         return {ORDERS: self.orders_lines, DETAILS: self.details_lines, TARGETS: self.targets_lines}[dataset]
@@ -121,3 +116,7 @@ class SalesInputs:
     def fact(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Fact rows (14 columns), computed from the inputs."""
         return sales_fact(self.valid_details, self.valid_orders, self.targets, keep)
+
+    def summed_fact(self) -> DataFrame:
+        """The fact rows summed up per order, category and sub-category, with `lines`; what most reports need."""
+        return sales_fact(summed_lines(self.valid_details), self.valid_orders, self.targets, ("lines",))

@@ -121,19 +121,21 @@ def arrival_lag_by_month(fact_with_file: DataFrame, landing: DataFrame) -> DataF
     `fact_with_file` is the fact table with the source file_name of each line kept.
     """
     rows = _with_arrival(
-        fact_with_file.where(F.col("order_date").isNotNull()).select("file_name", "order_period", "order_date"),
+        fact_with_file.where(F.col("order_date").isNotNull())
+        .groupBy("file_name", "order_period", "order_date")
+        .agg(F.count(F.lit(1)).alias("n")),
         landing,
     )
     # Day numbers since 1970-01-01: the arrival's is taken in UTC, whatever the session time zone.
     arrival_day = F.floor(F.unix_seconds(F.col("arrived_at")) / SECONDS_PER_DAY)
     lag = arrival_day - F.unix_date(F.col("order_date"))
     return (
-        rows.select("order_period", lag.alias("lag_days"))
+        rows.select("order_period", "n", lag.alias("lag_days"))
         .groupBy("order_period")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("n").alias("lines"),
             F.max("lag_days").cast("int").alias("max_lag_days"),
-            F.count_if(F.col("lag_days") > LATE_AFTER_DAYS).alias("late_lines"),
+            F.sum(F.when(F.col("lag_days") > LATE_AFTER_DAYS, F.col("n")).otherwise(0)).alias("late_lines"),
         )
     )
 

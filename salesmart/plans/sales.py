@@ -5,8 +5,8 @@ so a total does not depend on partitioning; a NaN amount makes its group's sum N
 Grouping keys are raw text: case and white space make different groups, and a
 NULL key (a line without a header) is a group of its own.
 
-Aggregations run partially on the map side before the shuffle, so a very large
-order or state adds one partial row per task, not one row per line.
+Reports take fact rows, or fact rows summed up per order, category and sub-category with
+their number in `lines`. Summed rows are far fewer, and a very large order is a few of them.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ def _totals() -> list[Column]:
     ]
 
 
-def _lines() -> Column:
-    return F.count(F.lit(1)).alias("lines")
+def _lines(rows: DataFrame) -> Column:
+    """How many fact rows; `rows` may hold sums of several, with their number in `lines`."""
+    return (F.sum("lines") if "lines" in rows.columns else F.count(F.lit(1))).alias("lines")
 
 
 def _orders() -> Column:
@@ -105,29 +106,29 @@ def category_sales_vs_target_ytd(monthly: DataFrame) -> DataFrame:
 
 def monthly_sales(fact: DataFrame) -> DataFrame:
     """Totals per calendar month of the order date (NULL month: lines without a header)."""
-    return fact.groupBy("order_period").agg(_lines(), _orders(), *_totals())
+    return fact.groupBy("order_period").agg(_lines(fact), _orders(), *_totals())
 
 
 def daily_sales(fact: DataFrame) -> DataFrame:
     """Totals per order date."""
-    return fact.groupBy("order_date").agg(_lines(), *_totals())
+    return fact.groupBy("order_date").agg(_lines(fact), *_totals())
 
 
 def sales_by_state(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("state").agg(_orders(), _lines(), *_totals())
+    return fact.groupBy("state").agg(_orders(), _lines(fact), *_totals())
 
 
 def sales_by_city(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("state", "city").agg(_orders(), _lines(), *_totals())
+    return fact.groupBy("state", "city").agg(_orders(), _lines(fact), *_totals())
 
 
 def state_monthly_sales(fact: DataFrame) -> DataFrame:
-    return _with_header(fact).groupBy("state", "order_period").agg(_orders(), _lines(), *_totals())
+    return _with_header(fact).groupBy("state", "order_period").agg(_orders(), _lines(fact), *_totals())
 
 
 def sales_by_category(fact: DataFrame) -> DataFrame:
     """Sales, profit and margin per category and sub-category."""
-    grouped = fact.groupBy("category", "sub_category").agg(_lines(), *_totals())
+    grouped = fact.groupBy("category", "sub_category").agg(_lines(fact), *_totals())
     return grouped.withColumn("margin", ratio(F.col("profit"), F.col("sales")))
 
 
@@ -143,7 +144,7 @@ def sub_category_rank(by_category: DataFrame) -> DataFrame:
         "category",
         "sub_category",
         "sales",
-        ratio(F.col("sales"), F.sum("sales").over(per_category)).alias("share"),
+        ratio(F.col("sales"), exact_sum(F.col("sales"), per_category)).alias("share"),
         F.rank().over(per_category.orderBy(F.col("sales").desc())).cast("bigint").alias("rank"),
     )
 
@@ -153,50 +154,41 @@ def category_share_by_state(fact: DataFrame) -> DataFrame:
     grouped = fact.where(F.col("state").isNotNull()).groupBy("state", "category").agg(
         exact_sum(F.col("amount")).alias("sales")
     )
-    state_total = F.sum("sales").over(Window.partitionBy("state"))
+    state_total = exact_sum(F.col("sales"), Window.partitionBy("state"))
     return grouped.select("state", "category", "sales", ratio(F.col("sales"), state_total).alias("share"))
 
 
 def month_over_month_growth(monthly: DataFrame) -> DataFrame:
     """Monthly sales per category against the same category's sales in the calendar month before.
 
-    The previous month is found by an equi-join on (category, month - 1), not by the
-    row before, so a gap month gives NULL.
+    The row before counts only if it is that month, so a gap month gives NULL.
     """
-    current = monthly.where(F.col("order_period").isNotNull()).select("category", "order_period", "sales")
-    month = F.to_date(F.concat(F.col("order_period"), F.lit("-01")))
-    previous = current.select(
-        "category",
-        F.date_format(F.add_months(month, 1), "yyyy-MM").alias("order_period"),
-        F.col("sales").alias("prev_sales"),
-    )
-    return current.join(previous, ["category", "order_period"], "left").select(
+    current = monthly.where(F.col("order_period").isNotNull())
+    before = F.lag(F.struct("order_period", "sales")).over(Window.partitionBy("category").orderBy("order_period"))
+    month_before = F.date_format(F.add_months(F.to_date(F.concat("order_period", F.lit("-01"))), -1), "yyyy-MM")
+    with_before = current.select("category", "order_period", "sales", before.alias("before"))
+    return with_before.select(
         "category",
         "order_period",
         "sales",
-        "prev_sales",
-        (ratio(F.col("sales"), F.col("prev_sales")) - 1).alias("growth"),
-    )
+        F.when(F.col("before.order_period") == month_before, F.col("before.sales")).alias("prev_sales"),
+    ).withColumn("growth", ratio(F.col("sales"), F.col("prev_sales")) - 1)
 
 
 def order_totals(fact: DataFrame) -> DataFrame:
     """Totals per order id; has_header tells whether its rows carry a header."""
     return fact.groupBy("order_id").agg(
-        _lines(), *_totals(), F.max(F.col("order_date").isNotNull()).alias("has_header")
+        _lines(fact), *_totals(), F.max(F.col("order_date").isNotNull()).alias("has_header")
     )
 
 
 def _top(rows: DataFrame, measure: str, k: int) -> DataFrame:
     """Rows whose rank by `measure` (1 + rows strictly greater) is at most k, ties included.
 
-    The k-th largest value comes from a global top-k (a small sort per task, then
-    one merge of at most k rows per task) and is applied as a scalar subquery; every
-    row at or above it is kept, so boundary ties stay.
+    With a limit on the rank, each task passes on only its own top rows.
     """
-    threshold = rows.select(measure).orderBy(F.col(measure).desc()).limit(k).agg(F.min(measure)).scalar()
-    kept = rows.where(F.col(measure) >= threshold)
-    # Only the top values and their ties remain, so ranking them in one partition is cheap.
-    return kept.withColumn("rank", F.rank().over(Window.orderBy(F.col(measure).desc())).cast("bigint"))
+    rank = F.rank().over(Window.orderBy(F.col(measure).desc())).cast("bigint")
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def top_orders_by_sales(totals: DataFrame, k: int = 10) -> DataFrame:
@@ -205,10 +197,20 @@ def top_orders_by_sales(totals: DataFrame, k: int = 10) -> DataFrame:
 
 
 def largest_orders_by_lines(totals: DataFrame, k: int = 20) -> DataFrame:
-    """The orders with the most fact rows and their share of all fact rows."""
-    all_rows = totals.agg(F.sum("lines")).scalar()
-    top = _top(totals.select("order_id", "lines"), "lines", k)
-    return top.select("order_id", "lines", (F.col("lines") / all_rows).alias("share"), "rank")
+    """The orders with the most fact rows and their share of all fact rows.
+
+    Any number of orders can tie for the last place. So the line counts are ranked, not the
+    orders: only few counts are different, as n of them need n * n / 2 lines.
+    """
+    orders = totals.select("order_id", "lines")
+    counts = orders.groupBy("lines").agg(F.count(F.lit(1)).alias("n"))
+    larger = Window.orderBy(F.col("lines").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.select(
+        "lines",
+        (F.col("lines") / F.sum(F.col("lines") * F.col("n")).over(Window.partitionBy())).alias("share"),
+        (F.coalesce(F.sum("n").over(larger), F.lit(0)) + 1).alias("rank"),
+    ).where(F.col("rank") <= k)
+    return orders.join(F.broadcast(ranked), "lines").select("order_id", "lines", "share", "rank")  # at most k ranks
 
 
 def loss_making_orders(totals: DataFrame) -> DataFrame:
@@ -221,7 +223,7 @@ def customer_summary(fact: DataFrame) -> DataFrame:
     """Per raw customer name: orders, lines, sales, profit, first and last order date."""
     return _with_header(fact).groupBy("customer_name").agg(
         _orders(),
-        _lines(),
+        _lines(fact),
         exact_sum(F.col("amount")).alias("sales"),
         exact_sum(F.col("profit")).alias("profit"),
         F.min("order_date").alias("first_order_date"),
@@ -236,11 +238,10 @@ def top_customers(summary: DataFrame, k: int = 10) -> DataFrame:
 
 def new_vs_returning_customers(fact: DataFrame) -> DataFrame:
     """Per month: distinct customers, those ordering for the first time, and the rest."""
-    rows = _with_header(fact)
-    active = rows.select("customer_name", "order_period").distinct()
-    first = rows.groupBy("customer_name").agg(F.date_format(F.min("order_date"), "yyyy-MM").alias("first_period"))
+    active = _with_header(fact).select("customer_name", "order_period").distinct()
+    first = F.min("order_period").over(Window.partitionBy("customer_name"))  # a row for each month
     return (
-        active.join(first, "customer_name")
+        active.withColumn("first_period", first)
         .groupBy("order_period")
         .agg(
             F.count(F.lit(1)).alias("customers"),

@@ -4,22 +4,25 @@ Every input is handled as a DataFrame of (file_name, line_no, line): one row per
 delivered line, line_no 1-based within its file. The first line of every file is a
 title and is skipped by position, whatever its text.
 
-Two physical forms are supported:
+Three physical forms are supported:
 
 * line tables (Parquet) that already hold (file_name, line_no, line), as kept by a
   landing process; the three tables are header_lines, detail_lines and target_lines;
-* folders of delivered text files (`list_of_orders/`, `order_details/`,
-  `sales_target/`), each file read whole and cut into numbered lines in its task.
+* folders of delivered text files (`list_of_orders/`, `order_details/`, `sales_target/`);
+* one text file for each input (`list_of_orders.csv`, `order_details.csv`,
+  `sales_target.csv`). Large text files are read by many tasks.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.broadcast import broadcast_if_small
 from salesmart.schemas import DATASETS, DETAILS, ORDERS, TARGETS
+from salesmart.workspace import checkpointed
 
 # Line table name for each dataset.
 LINE_TABLES = {ORDERS: "header_lines", DETAILS: "detail_lines", TARGETS: "target_lines"}
@@ -38,37 +41,48 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
-def numbered_lines(files: DataFrame, dataset: str | None) -> DataFrame:
-    """(file_name, line_no, line) from (text, path) rows holding whole files.
+def scanned_text(spark: SparkSession, path: str) -> DataFrame:
+    """(line, path, arrived_at, block, id) for each line of the text files at `path`, its carriage return included.
 
-    Both CR LF and LF line ends are removed; a final line end does not make an
-    extra line. file_name is the path from the `dataset` folder on when `dataset`
-    is given (e.g. `order_details/2018/05/17/od-1.csv`), else the full path.
+    Files are read in blocks; `id` grows line by line within a block.
     """
-    body = F.regexp_replace(F.col("text"), r"\r?\n\z", "")
-    if dataset is not None:
-        name = F.concat(F.lit(dataset + "/"), F.regexp_extract("path", r"/" + dataset + r"/(.*)$", 1))
-    else:
-        name = F.col("path")
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+    )
+
+
+def _delivered_name(dataset: str) -> Column:
+    """The path from the dataset's folder or file on, e.g. `order_details/2018/05/17/od-1.csv`."""
+    return F.regexp_extract("path", rf"/({dataset}(?:/.*|\.csv))$", 1)
 
 
-def read_text_lines(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
-    """Delivered text files under `folder` as (file_name, line_no, line).
+def read_text_lines(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Delivered text files at `path` (a file, or a folder with files at any depth) as (file_name, line_no, line).
 
-    Each file is read whole by one task and cut into lines there, so line numbers
-    are exact without any ordering across tasks; a single landed file must fit in
-    a task's memory, which delivered order files do by a wide margin.
+    Both CR LF and LF line ends are removed; a final line end does not make an extra line.
+    A line's number is its place in its block after all lines of the file's earlier blocks.
+    The scan is stored first, as both uses of it must cut the files into the same blocks.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("path"))
+    scan = checkpointed(scanned_text(spark, path).drop("arrived_at"))
+    blocks = scan.groupBy("path", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return scan.join(broadcast_if_small(before), ["path", "block"]).select(
+        _delivered_name(dataset).alias("file_name"),
+        (F.col("id") + F.col("shift")).alias("line_no"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
-    return numbered_lines(files, dataset)
+
+
+def _text_path(spark: SparkSession, input_dir: str, dataset: str) -> str:
+    """The dataset's single file, if there is one, else its folder."""
+    single = os.path.join(input_dir, dataset + ".csv")
+    return single if _exists(spark, single) else os.path.join(input_dir, dataset)
 
 
 def read_dataset_lines(spark: SparkSession, input_dir: str, dataset: str) -> DataFrame:
@@ -78,7 +92,7 @@ def read_dataset_lines(spark: SparkSession, input_dir: str, dataset: str) -> Dat
     table = os.path.join(input_dir, LINE_TABLES[dataset] + ".parquet")
     if _exists(spark, table):
         return read_line_table(spark, table)
-    return read_text_lines(spark, os.path.join(input_dir, dataset), dataset)
+    return read_text_lines(spark, _text_path(spark, input_dir, dataset), dataset)
 
 
 def skip_first_lines(lines: DataFrame) -> DataFrame:
@@ -102,7 +116,20 @@ def input_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def landing_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per landed file: file_name, dataset, arrived_at, line_end."""
-    return spark.read.parquet(os.path.join(input_dir, LANDING_TABLE + ".parquet")).select(
-        "file_name", "dataset", "arrived_at", "line_end"
-    )
+    """One row per landed file: file_name, dataset, arrived_at, line_end.
+
+    Without a `landing_files` table, a text file arrived when it was last modified.
+    """
+    table = os.path.join(input_dir, LANDING_TABLE + ".parquet")
+    if _exists(spark, table):
+        return spark.read.parquet(table).select("file_name", "dataset", "arrived_at", "line_end")
+    out = None
+    for dataset in DATASETS:
+        part = (
+            scanned_text(spark, _text_path(spark, input_dir, dataset))
+            .groupBy(_delivered_name(dataset).alias("file_name"))
+            .agg(F.max("arrived_at").alias("arrived_at"), F.max(F.col("line").endswith("\r")).alias("crlf"))
+            .select("file_name", F.lit(dataset).alias("dataset"), "arrived_at", F.when(F.col("crlf"), "CRLF").otherwise("LF").alias("line_end"))
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

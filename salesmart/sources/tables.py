@@ -1,11 +1,10 @@
 """The output tables: created when absent, replaced in full, read back.
 
-A load never writes into the live table while it is still computing. Its rows go
-to a staging folder first; only when that write has succeeded (and, in strict
-mode, every check has passed) is the table replaced, by an overwrite that copies
-the staged Parquet files. A failed transform therefore leaves the old rows in
-place. The staging folder is created by the load itself and removed once the
-table holds the new rows.
+A load writes its rows once, to a new folder below the table's location. Only when
+that write has succeeded (and, in strict mode, every check has passed) is the table
+pointed at the new folder, which is one change in the catalog. So a load that fails at
+any point leaves the old rows in place, and so do readers that are still at work.
+Folders of earlier loads stay until their owner deletes them.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ def _ddl(schema: StructType) -> str:
 def create_table_if_needed(
     spark: SparkSession, table: str, schema: StructType, location: str, partition_by: tuple[str, ...] = ()
 ) -> None:
-    """CREATE TABLE IF NOT EXISTS `table` (schema) USING parquet [PARTITIONED BY ...] LOCATION `location`.
+    """CREATE TABLE IF NOT EXISTS `table` (schema) USING parquet [PARTITIONED BY ...], in an empty folder below `location`.
 
     The namespace is created too when the name is qualified. An existing table must
     have the same column names and types, in the same order (partition columns last,
@@ -38,9 +37,24 @@ def create_table_if_needed(
         if [(f.name, f.dataType) for f in existing.fields] != [(f.name, f.dataType) for f in fields]:
             raise ValueError(f"table {table} exists with a different schema: {existing.simpleString()}")
         return
-    escaped = location.replace("'", "\\'")
     partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{partitioned} LOCATION '{escaped}'")
+    # Partitions are found in the table's folder, not listed in the catalog, so they change with its location.
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        folder = _escaped(_new_version(location))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{partitioned} LOCATION '{folder}'")
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _new_version(location: str) -> str:
+    return f"{location.rstrip('/')}/version-{uuid.uuid4().hex}"
+
+
+def _escaped(path: str) -> str:
+    return path.replace("'", "\\'")
 
 
 def _path(spark: SparkSession, path: str):
@@ -49,38 +63,35 @@ def _path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def new_staging_path(spark: SparkSession, parent: str) -> str:
-    """A fresh folder name under `parent` that no earlier run can have used."""
-    return f"{parent.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (a staging folder), recursively."""
+    """Delete a folder this process created, recursively."""
     hpath, fs = _path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
 
-def stage(rows: DataFrame, staging: str) -> DataFrame:
-    """Write rows to a staging folder and return a frame reading them back."""
-    rows.write.mode("errorifexists").parquet(staging)
-    return rows.sparkSession.read.schema(rows.schema).parquet(staging)
-
-
-def replace_table(spark: SparkSession, table: str, staged: DataFrame, schema: StructType) -> None:
-    """Overwrite every row of `table` with the staged rows, columns matched by name.
+def write_version(rows: DataFrame, location: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write the rows of a table to a new folder below `location`; its path.
 
-    A partitioned table is replaced whole too (static overwrite): partitions the new
-    rows do not fill are removed. Its rows are first rebalanced on the partition
-    columns, so each partition is written as a few files rather than one small file
-    per task and partition; adaptive execution splits a partition holding a third
-    of all rows over several tasks and merges small ones.
+    Rows of a partitioned table are first rebalanced on the partition columns, so each
+    partition is written as a few files rather than one small file per task and
+    partition; adaptive execution splits a partition holding a third of all rows over
+    several tasks and merges small ones.
     """
-    rows = staged.select(*spark.table(table).columns)
-    partition_by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.option("partitionOverwriteMode", "static").insertInto(table, overwrite=True)
+    folder = _new_version(location)
+    try:
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    except BaseException:
+        remove_own_folder(rows.sparkSession, folder)
+        raise
+    return folder
+
+
+def publish_version(spark: SparkSession, table: str, folder: str) -> None:
+    """Make the rows in `folder` those of `table`."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{_escaped(folder)}'")
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:

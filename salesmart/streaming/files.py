@@ -3,7 +3,8 @@
 Each newly landed file is read whole (`wholetext`) and cut into lines inside the
 task, so a line's number within its file is exact and needs no ordering across
 tasks; the file's first line (its title) is dropped by position. Files are taken
-oldest first by modification time, a bounded number per micro-batch, and the file
+oldest first by modification time, all that are there in one micro-batch unless the
+caller sets a number, and the file
 source's checkpointed log guarantees each file is processed once across restarts.
 
 A file is one row while it is cut, so a single landed file must fit in a task's
@@ -15,27 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.sources.lines import numbered_lines
 
-# Files per micro-batch: enough to amortise the batch overhead, few enough to keep latency low.
-FILES_PER_TRIGGER = 64
-
-
-def stream_file_lines(
-    spark: SparkSession, folder: str, dataset: str, files_per_trigger: int = FILES_PER_TRIGGER
-) -> DataFrame:
+def stream_file_lines(spark: SparkSession, folder: str, dataset: str, files_per_trigger: int | None = None) -> DataFrame:
     """(file_name, line_no, line) for every line but the first of each file landing under `folder`.
 
     file_name is the path from the `dataset` folder on, e.g. `order_details/2018/05/17/od-1.csv`.
     Both CR LF and LF line ends are removed; a final line end does not make an extra line.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .load(folder)
-        .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("path"))
-    )
-    lines = numbered_lines(files, dataset)
-    return lines.where(F.col("line_no") > 1)
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    name = F.concat(F.lit(dataset + "/"), F.regexp_extract("_metadata.file_path", rf"/{dataset}/(.*)$", 1))
+    body = F.regexp_replace("value", r"\r?\n\z", "")
+    lines = reader.load(folder).select(name.alias("file_name"), F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line").where(F.col("line_no") > 1)

@@ -40,7 +40,7 @@ def test_approx_quantiles_rank_within_one_percent(spark, data_dir):
             assert value in values
             lo = values.index(value) + 1
             hi = n - values[::-1].index(value)
-            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
 def _plan(df) -> str:

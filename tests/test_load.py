@@ -1,5 +1,6 @@
 """The batch load: tables created, replaced in full, untouched by a failed or refused run."""
 
+import os
 import re
 from dataclasses import replace
 
@@ -23,7 +24,6 @@ def _target(scratch, name):
         fact_location=f"{scratch}/tables/{name}_fact",
         reject_table=f"{name}_rejects",
         reject_location=f"{scratch}/tables/{name}_rejects",
-        staging_parent=f"{scratch}/staging",
     )
 
 
@@ -71,21 +71,33 @@ def test_blank_and_empty_field_do_not_fail_strict(spark, scratch):
     assert load_sales_fact(spark, folder, _target(scratch, "strict_blank"), strict=True).count() == 3
 
 
-def test_failed_transform_keeps_old_rows(spark, scratch, monkeypatch):
-    target = _target(scratch, "fail_keep")
+@pytest.mark.parametrize("partition_by", [(), ("order_period",)])
+@pytest.mark.parametrize("step", ["write_version", "publish_version"])
+def test_failed_load_keeps_old_rows(spark, scratch, monkeypatch, step, partition_by):
+    target = replace(_target(scratch, f"fail_{step}_{len(partition_by)}"), fact_partition_by=partition_by)
     good = write_landing(f"{scratch}/good", CLEAN_HEADERS, CLEAN_DETAILS, ["Apr-18,Toys,100"])
     load_sales_fact(spark, good, target)
-    before = read_table(spark, target.fact_table).count()
+    before = sorted(map(tuple, read_table(spark, target.fact_table).collect()))
 
     from salesmart.sources import tables
 
-    def broken_stage(rows, staging):
-        raise RuntimeError("made-up failure while staging")
+    def broken(*args):
+        raise RuntimeError("made-up failure")
 
-    monkeypatch.setattr(tables, "stage", broken_stage)
+    monkeypatch.setattr(tables, step, broken)
+    other = write_landing(f"{scratch}/other", CLEAN_HEADERS, CLEAN_DETAILS[:1], ["Apr-18,Toys,100"])
     with pytest.raises(RuntimeError):
-        load_sales_fact(spark, good, target)
-    assert read_table(spark, target.fact_table).count() == before
+        load_sales_fact(spark, other, target)
+    assert sorted(map(tuple, read_table(spark, target.fact_table).collect())) == before
+
+
+def test_failed_write_leaves_no_folder(spark, scratch):
+    from salesmart.sources.tables import write_version
+
+    broken = spark.range(3).select(F.raise_error(F.lit("made-up failure")).cast("string").alias("x"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_version(broken, f"{scratch}/table")
+    assert not os.listdir(f"{scratch}/table")
 
 
 def test_fact_partitioned_by_month_replaces_and_prunes(spark, scratch):
