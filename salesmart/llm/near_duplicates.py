@@ -95,14 +95,19 @@ def resembles(a: bytes, b: bytes) -> bool:
     return shared >= MIN_RESEMBLANCE * (len(both) - shared)
 
 
-def candidates(keyed: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of nodes from (node, key) rows: each node with the first and the last node under each of its keys.
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """The (node, key) rows whose key several nodes have, with the first and the last of these nodes (low, high)."""
+    ends = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return keyed.join(ends, "key")
+
+
+def candidates(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of nodes: each node with the first and the last node under each of its keys.
 
     Their number grows with the rows, however many nodes share a key.
     """
-    ends = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     pairs = F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")), F.struct(F.col("node").alias("a"), F.col("high").alias("b")))
-    return keyed.join(ends, "key").select(F.explode(pairs).alias("pair")).select("pair.*").where("a < b").distinct()
+    return shared.select(F.explode(pairs).alias("pair")).select("pair.*").where("a < b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -148,7 +153,8 @@ def further_candidates(keyed: DataFrame, attempt: int) -> DataFrame:
     draw = F.xxhash64("key", "node", F.lit(attempt))
     node = F.struct("node", "root")
     drawn = keyed.groupBy("key").agg(F.array(F.min_by(node, draw), F.max_by(node, draw)).alias("drawn"))
-    pairs = keyed.join(drawn, "key").select("node", "root", F.explode("drawn").alias("other")).where("root <> other.root")
+    others = F.filter("drawn", lambda other: other["root"] != F.col("root"))
+    pairs = keyed.join(drawn, "key").select("node", F.explode(others).alias("other"))
     return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
 
@@ -159,9 +165,9 @@ def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
     buckets. So buckets that still hold several classes are searched again with other texts
     in the place of the ends, until that finds no more links.
     """
-    found = links(checkpointed(candidates(nodes.select("node", F.explode("keys").alias("key")))), runs)
-    classes, attempt = components(found), 0
-    rooted = nodes.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.explode("keys").alias("key"))
+    shared = checkpointed(shared_keys(nodes.select("node", F.explode("keys").alias("key"))))
+    classes, attempt = components(links(checkpointed(candidates(shared)), runs)), 0
+    rooted = shared.select("node", "key").join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "key")
     several = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     open_keys = checkpointed(rooted.join(several, "key", "left_semi").select("node", "key"))
     while True:
