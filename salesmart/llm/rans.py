@@ -22,6 +22,9 @@ BLOCK_IDS = 1 << 16
 # Frequencies add up to 2**20, so each of up to a million symbols can have one.
 TABLE_BITS = 20
 
+# Ids below it are counted in an array with a place for each.
+_DENSE_IDS = 1 << 22
+
 _LOW = np.uint64(1 << 31)  # states stay at or above it
 _WORD = np.uint64(32)
 _BITS = np.uint64(TABLE_BITS)
@@ -38,6 +41,15 @@ def frequencies(counts: np.ndarray) -> np.ndarray:
     return scaled
 
 
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in order, the place of each id among them, and how often each occurs."""
+    if ids.max() >= _DENSE_IDS:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    present = counts > 0
+    return np.flatnonzero(present), (np.cumsum(present) - 1)[ids], counts[present]
+
+
 def _grid(lengths: np.ndarray) -> np.ndarray:
     """Which lanes of which blocks have an id at each step: (step, block, lane)."""
     steps = -(-int(lengths.max()) // LANES)
@@ -47,9 +59,9 @@ def _grid(lengths: np.ndarray) -> np.ndarray:
 
 def encode(ids: np.ndarray) -> bytes:
     """One segment with the given ids."""
-    symbols, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
     if not len(ids):
         return np.array([MAGIC, 0, 0], dtype="<u4").tobytes()
+    symbols, which, counts = _distinct(ids)
     freq = frequencies(counts)
     first = (np.cumsum(freq) - freq).astype(np.uint64)
     freq = freq.astype(np.uint64)
@@ -67,7 +79,8 @@ def encode(ids: np.ndarray) -> bytes:
         full = real[t] & (state >= f << np.uint64(63 - TABLE_BITS))
         words[t], written[t] = state, full
         state = np.where(full, state >> _WORD, state)
-        coded = ((state // f) << _BITS) + state % f + first[steps[t]]
+        quotient = state // f
+        coded = (quotient << _BITS) + (state - quotient * f) + first[steps[t]]
         state = np.where(real[t], coded, state)
     sums = [zlib.crc32(ids[b * BLOCK_IDS : (b + 1) * BLOCK_IDS].astype("<u4").tobytes()) for b in range(blocks)]
     in_blocks = words.transpose(1, 0, 2)[written.transpose(1, 0, 2)]
