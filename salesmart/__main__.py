@@ -20,9 +20,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from salesmart import jobs
-from salesmart.plans.inputs import SalesInputs
 from salesmart.plans.load import LoadTarget, load_sales_fact
-from salesmart.streaming.load import StreamPaths, await_all, start_sales_fact_stream
+from salesmart.streaming.load import StreamPaths, await_all, landed_headers, start_sales_fact_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,10 +64,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"{args.fact_table}: {rows} rows")
         return 0
     checkpoint = args.checkpoint or f"{root}/streams/{args.output.rstrip('/').split('/')[-1]}"
-    inputs = SalesInputs.from_folder(spark, args.input_dir)
+    targets = jobs.dedupe_sales_targets(spark, args.input_dir)
     output = StreamPaths(output=args.output, checkpoint=checkpoint)
     query = start_sales_fact_stream(
-        spark, args.input_dir, inputs.valid_orders, inputs.targets, output, available_now=args.until_caught_up
+        spark, args.input_dir, lambda: landed_headers(spark, args.input_dir), targets, output, available_now=args.until_caught_up
     )
     await_all(query)
     return 0
