@@ -22,6 +22,13 @@ def test_segment_round_trip(ids, times):
     assert np.array_equal(rans.decode(rans.encode(ids)), ids)
 
 
+@pytest.mark.parametrize("highest", [50_000, 2**32 - 1])
+def test_ids_of_any_size_round_trip(highest):
+    ids = np.random.default_rng(1).integers(0, highest, 200_000, dtype=np.uint32, endpoint=True)
+    ids[-1] = highest
+    assert np.array_equal(rans.decode(rans.encode(ids)), ids)
+
+
 def test_segment_is_near_the_entropy():
     rng = np.random.default_rng(1)
     ids = rng.geometric(0.01, 500_000).astype(np.uint32)
