@@ -1,31 +1,39 @@
-"""The main text of web pages: markup first, then text that a host repeats from page to page.
-
-Most pages mark their article, and all else on them goes. Text that repeats within marked
-articles stays, as copies of an article are articles too. On pages without such a mark,
-the token streams of a host's pages are put together and their suffixes sorted, as deep as
-a passage must be long to count. Passages found on several pages are the host's furniture
-and go; the runs between them stay.
+"""The main text of web pages: what a host repeats from page to page goes, then what the markup says is no article.
+
+The words of all pages of a host form token streams. Their suffixes are sorted as deep as a
+passage must be long to count, by a hash of the host and these words: each task sorts those
+of its own pages, and equal ones are added up over all tasks. Passages found on several
+pages are the host's furniture, wherever they stand. Pages with the same main text count as
+one, so copies of an article are no furniture. Of the words left, those in the article stay,
+or on a page that marks none, all outside of menus, notices and the like.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.counting import count_keys, find
 from salesmart.llm.rows import in_slices, texts_of
+from salesmart.llm.words import blocks, mix, shingle_hashes, word_hashes
+from salesmart.workspace import checkpointed
 
-# A passage of this many words on this many pages of a host is not part of any article. A power of two.
+# A passage of this many words on this many pages of a host is not part of any article.
 REPEAT_WORDS = 8
 REPEAT_PAGES = 3
-# Pages of a host are compared in groups of about this many.
-GROUP_PAGES = 2000
+# An article with at least this many repeated words, more than half of all, is an edited copy of others and stays whole.
+COPIED_WORDS = 50
+
+# Where a block of text stands: in furniture, elsewhere on the page, or in an article.
+ASIDE, BODY, INSIDE = "012"
 
 ARTICLE = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -33,10 +41,9 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-LEFT_OUT = {
-    "aside", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "menu", "nav", "noscript", "object", "script",
-    "select", "style", "svg", "template", "textarea", "title",
-}
+# Elements whose text a page doesn't show as such.
+UNSEEN = {"canvas", "datalist", "head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"}
+LEFT_OUT = {"aside", "button", "dialog", "footer", "form", "input", "menu", "nav", *UNSEEN}
 # Words in a class, id or role that say the same of any element.
 LEFT_OUT_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
@@ -48,36 +55,41 @@ _CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr
 
 
 class _Page(HTMLParser):
-    """Collects blocks of text, each with whether it stands in an article."""
+    """Collects blocks of text, each with where it stands."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, left out, in an article
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, left out, in an article, unseen
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, bool]] = []
+        self.aside: list[str] = []
+        self.blocks: list[tuple[str, str]] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, bool, bool]:
+        return self.open[-1][1:] if self.open else (False, False, False)
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.blocks.append((text, self._state()[1]))
-        self.parts = []
+        if self.aside:
+            if text := " ".join("".join(self.aside).split()):
+                self.blocks.append((text, ASIDE))
+            self.aside = []
+        if self.parts:
+            if text := " ".join("".join(self.parts).split()):
+                self.blocks.append((text, INSIDE if self._state()[1] else BODY))
+            self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.parts.append("\n")
+            (self.aside if self._state()[0] else self.parts).append("\n")
         if tag not in INLINE and tag != "br":
             self.end_block()
         if tag in VOID:
             return
         if self.open and self.open[-1][0] in _CLOSES.get(tag, ()):
             self.open.pop()
-        out, article = self._state()
+        out, article, unseen = self._state()
         names = {word for name, value in attrs if name in ("class", "id", "role") for word in re.split(r"[^a-z]+", (value or "").lower())}
         out = out or tag in LEFT_OUT or (tag == "header" and not article) or bool(names & LEFT_OUT_NAMES and tag not in ("html", "body", *ARTICLE))
-        self.open.append((tag, out, article or (tag in ARTICLE and not out)))
+        self.open.append((tag, out, article or (tag in ARTICLE and not out), unseen or tag in UNSEEN))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -93,55 +105,66 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
-            self.parts.append(data)
+        out, _, unseen = self._state()
+        if not unseen:
+            (self.aside if out else self.parts).append(data)
 
 
-def page_blocks(html: str) -> tuple[list[str], bool]:
-    """The blocks of a page's article, or of the whole page if it marks none; whether it does."""
+def all_blocks(html: str) -> tuple[list[str], str]:
+    """The blocks of text that a page shows, and where each stands."""
     page = _Page()
     page.feed(html)
     page.close()
     page.end_block()
-    article = [text for text, inside in page.blocks if inside]
-    return (article, True) if article else ([text for text, _ in page.blocks], False)
+    return [text for text, _ in page.blocks], "".join(place for _, place in page.blocks)
 
 
-def repeated(tokens: np.ndarray, page: np.ndarray, words: int = REPEAT_WORDS, pages: int = REPEAT_PAGES) -> np.ndarray:
-    """Which tokens lie in a run of `words` that stands on at least `pages` different pages.
+def main_place(places: str) -> str:
+    """Where the main text of a page stands: in its article, if it marks one."""
+    return INSIDE if INSIDE in places else BODY
 
-    `page` is the page of each token. Suffixes are ranked by their first 1, 2, 4, ... tokens,
-    each ranking made from the one before, until the runs are long enough.
-    """
-    rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64)
-    depth = 1
-    while depth < words:
-        later = np.append(rank[depth:], np.full(min(depth, len(rank)), -1))[: len(rank)]
-        rank = np.unique(rank * (len(rank) + 2) + later + 1, return_inverse=True)[1].astype(np.int64)
-        depth *= 2
-    inside = np.zeros(len(tokens), dtype=bool)
-    starting = max(len(tokens) - depth + 1, 0)
-    inside[:starting] = page[:starting] == page[len(page) - starting :]
-    found = np.unique(np.stack([rank[inside], page[inside]]), axis=1)[0]
-    common = np.bincount(found, minlength=len(rank) + 1)[rank] >= pages
-    starts = np.zeros(len(tokens) + depth, dtype=np.int64)
-    at = np.flatnonzero(inside & common)
-    np.add.at(starts, at, 1)
-    np.add.at(starts, at + depth, -1)
-    return np.cumsum(starts)[: len(tokens)] > 0
-
-
-def unique_text(pages: Sequence[Sequence[str]]) -> list[str]:
-    """Each page's text from its blocks, without passages that the pages share."""
-    words = [(p, b, w) for p, blocks in enumerate(pages) for b, block in enumerate(blocks) for w in block.split(" ")]
-    out: list[dict[int, list[str]]] = [{} for _ in pages]
-    if words:
-        numbers: dict[str, int] = {}
-        tokens = np.array([numbers.setdefault(w, len(numbers)) for _, _, w in words])
-        for (p, b, w), gone in zip(words, repeated(tokens, np.array([p for p, _, _ in words]))):
-            if not gone:
-                out[p].setdefault(b, []).append(w)
-    return ["\n\n".join(" ".join(block) for block in kept.values()) for kept in out]
+
+def page_blocks(html: str) -> tuple[list[str], bool]:
+    """The blocks of a page's article, or of the whole page if it marks none; whether it does."""
+    texts, places = all_blocks(html)
+    main = main_place(places)
+    return [text for text, place in zip(texts, places) if place == main], main == INSIDE
+
+
+def suffix_keys(streams: Sequence[bytes]) -> list[np.ndarray]:
+    """For each stream (a host, then words) the hash of its host and the next REPEAT_WORDS words, at each word that has as many."""
+    out = []
+    for start, end in blocks(streams):
+        words, first = word_hashes(streams[start:end])
+        runs = shingle_hashes(words, REPEAT_WORDS)
+        out += [mix(runs[a + 1 : max(b - REPEAT_WORDS + 1, a + 1)] ^ words[a]) for a, b in zip(first[:-1], first[1:])]
+    return out
+
+
+def _page_keys(packed: Sequence[bytes]) -> np.ndarray:
+    """The keys of packed streams, each once for every stream that has it."""
+    return np.concatenate([np.unique(keys) for keys in suffix_keys([zlib.decompress(p) for p in packed])])
+
+
+def text_without(stream: bytes, places: str, starts: np.ndarray) -> str:
+    """The main text of a stream without the passages of REPEAT_WORDS words that begin at `starts`."""
+    lines, main = stream.decode().split("\n")[1:], main_place(places)
+    gone = np.zeros(stream.count(b" ") + len(lines) + 1, dtype=bool)
+    for i in range(REPEAT_WORDS):
+        gone[starts + i] = True
+    main_words = np.repeat([place == main for place in places], [line.count(" ") + 1 for line in lines]).astype(bool)
+    repeats = int(gone[: len(main_words)][main_words].sum())
+    if main == INSIDE and repeats >= COPIED_WORDS and 2 * repeats > main_words.sum():
+        gone[:] = False
+    out, at = [], 0
+    for line, place in zip(lines, places):
+        end = at + line.count(" ") + 1
+        if place == main:
+            if gone[at:end].any():
+                line = " ".join(word for word, left_out in zip(line.split(" "), gone[at:end]) if not left_out)
+            out.append(line)
+        at = end
+    return "\n\n".join(filter(None, out))
 
 
 def main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), html: str = "html", url: str = "url") -> DataFrame:
@@ -151,30 +174,35 @@ def main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), html:
     without a host are compared with each other. A kept column named text is left out.
     """
     kept = [F.col(f"`{c}`") for c in dict.fromkeys(keep) if c != "text"]
-    source = F.coalesce(F.col(f"`{html}`").cast("string"), F.lit(""))
-    marked = source.rlike(r"(?i)<(article|main)[\s>]")
-    narrow = pages.select(*kept, F.struct(source.alias("html"), marked.alias("marked")).alias("__page"))
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[:-1]]
+    host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^[^:/?#]*:?//(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
+    narrow = pages.select(*kept, F.monotonically_increasing_id().alias("__row"), host.alias("__host"), F.col(f"`{html}`").cast("string").alias("__html"))
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[:-3]]
+    names = narrow.schema.names[:-3]
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            blocks = [page_blocks(h)[0] for h in texts_of(batch, "__html")]
-            new = [pa.array(["\n\n".join(b) for b in blocks], type=pa.string()), pa.array(blocks, type=pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=[*batch.schema.names[:-1], "text", "__blocks"])
-
-    articles = narrow.where("__page.marked").withColumn("__page", F.col("__page.html")).withColumnRenamed("__page", "__html")
-    done = articles.mapInArrow(rows, ", ".join([*schema, "text string, __blocks array<string>"])).drop("__blocks")
+            streams, places, contents = [], [], []
+            for host, page in zip(texts_of(batch, "__host"), texts_of(batch, "__html")):
+                texts, place = all_blocks(page)
+                main, first = main_place(place), "//" + "".join(host.split())
+                streams.append(zlib.compress("\n".join([first, *texts]).encode(errors="replace"), 1))
+                places.append(place)
+                contents.append("\n".join([first, *(t for t, p in zip(texts, place) if p == main)]).encode(errors="replace"))
+            content = [int.from_bytes(hashlib.blake2b(c, digest_size=8).digest(), "big", signed=True) for c in contents]
+            new = [pa.array(content, type=pa.int64()), pa.array(places, type=pa.string()), pa.array(streams, type=pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *new], names=[*names, "__row", "__content", "__places", "__stream"])
+
+    read = checkpointed(narrow.mapInArrow(parsed, ", ".join([*schema, "__row long, __content long, __places string, __stream binary"])))
+    copied = read.groupBy("__content").agg(F.min("__row").alias("__first"), F.count("*").alias("__n")).where("__n > 1")
+    different = read.join(copied, "__content", "left").where("__first is null or __first = __row")
+    repeated = count_keys(different, "__stream", _page_keys).where(F.col("n") >= REPEAT_PAGES)
+    known = pages.sparkSession.sparkContext.broadcast(np.sort(repeated.select("key").toArrow().column("key").to_numpy().view(np.uint64)))
+
+    def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            streams = [zlib.decompress(s) for s in batch.column("__stream").to_pylist()]
+            starts = [np.flatnonzero(find(known.value, keys) >= 0) for keys in suffix_keys(streams)]
+            texts = [text_without(*page) for page in zip(streams, batch.column("__places").to_pylist(), starts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], pa.array(texts, type=pa.string())], names=[*names, "text"])
 
-    host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^[^:/?#]*:?//(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
-    others = pages.where(~marked).select(*kept, host.alias("__host"), F.xxhash64(source).alias("__hash"), source.alias("__html"))
-    sizes = others.groupBy("__host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("__groups"))
-    of_hosts = [*schema, "__host string, __hash long"]
-    parsed = others.mapInArrow(rows, ", ".join([*of_hosts, "text string, __blocks array<string>"])).drop("text")
-    grouped = parsed.join(sizes, "__host").withColumn("__group", F.pmod("__hash", F.col("__groups")))
-
-    def of_host(group: pd.DataFrame) -> pd.DataFrame:
-        group["text"] = unique_text([list(b) for b in group["__blocks"]])
-        return group[[*names, "text"]]
-
-    names = [f.name for f in narrow.schema.fields[:-1]]
-    return done.unionByName(grouped.groupBy("__host", "__group").applyInPandas(of_host, ", ".join([*schema, "text string"])))
+    return read.select(*[F.col(f"`{c}`") for c in names], "__places", "__stream").mapInArrow(left, ", ".join([*schema, "text string"]))

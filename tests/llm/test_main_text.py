@@ -25,6 +25,21 @@ def test_repeated_passages_go_from_pages_without_a_mark(spark):
     assert texts == {0: "The first story is short.", 1: "A second one tells more.\n\nIt has two parts.", 2: "Third."}
 
 
+def test_repeated_passages_go_from_marked_articles_and_copies_stay(spark):
+    """The host's line and the copied article are made up for the test."""
+    line = "<p>Read more stories like this one in our weekly letter</p>"
+    stories = ["One day it rained.", "Then came the sun.", "At last it snowed.", *["A copied article that is long enough to be found as a passage."] * 4]
+    texts = _texts(spark, [(f"https://made-up.example/{i}", f"<nav>Page {i}</nav><article><p>{story}</p>{line}</article>") for i, story in enumerate(stories)])
+    assert texts == dict(enumerate(stories))
+
+
+def test_edited_copies_of_an_article_stay(spark):
+    """The article is made up for the test."""
+    article = " ".join(f"word{i}" for i in range(80))
+    texts = _texts(spark, [(f"https://made-up.example/{i}", f"<article>{article} edition {i}</article>") for i in range(4)])
+    assert texts == {i: f"{article} edition {i}" for i in range(4)}
+
+
 def test_odd_pages(spark):
     texts = _texts(spark, [
         (None, None), ("x", ""), ("x", "no markup at all"), (None, "<p>unclosed <b>tags"), ("x", "<article>" + "<div>" * 5000 + "deep"), ("x", "<article></article>"),
