@@ -31,6 +31,8 @@ REPEAT_WORDS = 8
 REPEAT_PAGES = 3
 # An article with at least this many repeated words, more than half of all, is an edited copy of others and stays whole.
 COPIED_WORDS = 50
+# A passage with at least this share of all places of repeated ones is sent to every task: at most 2**21 of them.
+FREQUENT_SHARE = 2.0**-21
 
 # Where a block of text stands: in furniture, elsewhere on the page, or in an article.
 ASIDE, BODY, INSIDE = "012"
@@ -195,14 +197,29 @@ def main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), html:
     read = checkpointed(narrow.mapInArrow(parsed, ", ".join([*schema, "__row long, __content long, __places string, __stream binary"])))
     copied = read.groupBy("__content").agg(F.min("__row").alias("__first"), F.count("*").alias("__n")).where("__n > 1")
     different = read.join(copied, "__content", "left").where("__first is null or __first = __row")
-    repeated = count_keys(different, "__stream", _page_keys).where(F.col("n") >= REPEAT_PAGES)
-    known = pages.sparkSession.sparkContext.broadcast(np.sort(repeated.select("key").toArrow().column("key").to_numpy().view(np.uint64)))
+    repeated = checkpointed(count_keys(different, "__stream", _page_keys).where(F.col("n") >= REPEAT_PAGES))
+    least = (repeated.agg(F.sum("n")).first()[0] or 0) * FREQUENT_SHARE
+    frequent = repeated.where(F.col("n") >= least).select("key").toArrow().column("key").to_numpy()
+    known = pages.sparkSession.sparkContext.broadcast(np.sort(frequent.view(np.uint64)))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            keys = [np.unique(k[find(known.value, k) < 0]) for k in suffix_keys([zlib.decompress(s) for s in batch.column("__stream").to_pylist()])]
+            row = np.repeat(batch.column("__row").to_numpy(), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.concatenate(keys).view(np.int64))], names=["__row", "key"])
+
+    if least > REPEAT_PAGES:  # else all are frequent
+        rare = read.select("__row", "__stream").mapInArrow(others, "__row long, key long").join(repeated.where(F.col("n") < least), "key", "left_semi")
+        read = read.join(rare.groupBy("__row").agg(F.collect_list("key").alias("__rare")), "__row", "left")
+    else:
+        read = read.withColumn("__rare", F.lit(None).cast("array<long>"))
 
     def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             streams = [zlib.decompress(s) for s in batch.column("__stream").to_pylist()]
-            starts = [np.flatnonzero(find(known.value, keys) >= 0) for keys in suffix_keys(streams)]
+            rare = [np.array(r or [], dtype=np.int64).view(np.uint64) for r in batch.column("__rare").to_pylist()]
+            starts = [np.flatnonzero((find(known.value, keys) >= 0) | np.isin(keys, r)) for keys, r in zip(suffix_keys(streams), rare)]
             texts = [text_without(*page) for page in zip(streams, batch.column("__places").to_pylist(), starts)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], pa.array(texts, type=pa.string())], names=[*names, "text"])
 
-    return read.select(*[F.col(f"`{c}`") for c in names], "__places", "__stream").mapInArrow(left, ", ".join([*schema, "text string"]))
+    return read.select(*[F.col(f"`{c}`") for c in names], "__places", "__stream", "__rare").mapInArrow(left, ", ".join([*schema, "text string"]))

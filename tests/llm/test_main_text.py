@@ -1,5 +1,8 @@
 """The main text of small pages made for the test."""
 
+import pytest
+
+from salesmart.llm import main_text as module
 from salesmart.llm.main_text import main_text, page_blocks
 
 PAGE = """<!doctype html><html><head><title>Site</title><style>p {{}}</style></head><body>
@@ -40,6 +43,17 @@ def test_edited_copies_of_an_article_stay(spark):
     assert texts == {i: f"{article} edition {i}" for i in range(4)}
 
 
+@pytest.mark.parametrize("share", [module.FREQUENT_SHARE, 0.5])
+def test_few_pages_of_a_large_host_and_copies_without_a_mark(spark, monkeypatch, share):
+    """A passage on 3 of 5000 pages goes, whether it is sent to all tasks or joined; copies of a page stay. All made up for the test."""
+    monkeypatch.setattr(module, "FREQUENT_SHARE", share)
+    passage = "<div>Only these three pages have this line of ten words</div>"
+    copy = "<p>A copied story that is long enough to be found as a passage.</p>"
+    bodies = [f"<p>Story {i}.</p>{passage if i % 2000 == 7 else ''}" for i in range(5000)] + [copy] * 4
+    texts = _texts(spark, [("https://made-up.example/", body) for body in bodies])
+    assert texts == {i: f"Story {i}." if i < 5000 else copy[3:-4] for i in range(5004)}
+
+
 def test_odd_pages(spark):
     texts = _texts(spark, [
         (None, None), ("x", ""), ("x", "no markup at all"), (None, "<p>unclosed <b>tags"), ("x", "<article>" + "<div>" * 5000 + "deep"), ("x", "<article></article>"),
