@@ -2,8 +2,8 @@
 
 Each document is due a number of copies, its source's target over its source's size. Summed
 up in a fixed order within the source and started at one random offset, these numbers cross
-a whole number now and then; each crossing takes the document once. A document longer than
-500 words is dealt in equal parts of at most that, so one long text can't upset a small source.
+a whole number now and then; each crossing takes the whole document once. Documents are summed up
+by size, so what a source gives differs from its target by little more than its longest document.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2.0
-PART_WORDS = 500
 
 # A source is summed up in slices, side by side; documents go to a slice by the hash of their id.
 SLICES = 64
@@ -61,8 +60,7 @@ def mix_sources(
 ) -> DataFrame:
     """For each row of `docs`: its id, the columns `keep`, size, source_size, target, taken (all in words).
 
-    taken is a whole number of copies for a document of up to 500 words, and of equal
-    parts from its start for a longer one. Rows without a source form one of their own.
+    taken is a whole number of copies. Rows without a source form one of their own.
     Empty texts take nothing. The same rows give the same result in any order; equal rows
     share what they are due. A new column replaces a kept one of its name.
     """
@@ -71,14 +69,13 @@ def mix_sources(
     size = n_words(F.col(f"`{column}`"))
     key = F.xxhash64(F.col(f"`{id_column}`"), F.lit(seed))
     sized = docs.select(carried.alias("row"), F.col(f"`{source}`").alias("source"), size.alias("size"), key.alias("key"))
-    parts = F.ceil(F.col("size") / PART_WORDS)
     # Documents of like size stand together, so what is taken of each size is even too.
-    sized = sized.withColumn("parts", parts).withColumn(
+    sized = sized.withColumn("filled", (F.col("size") > 0).cast("long")).withColumn(
         "cell", F.struct(F.floor(2 * F.log2(F.col("size") + 1.0)).alias("size"), F.pmod("key", F.lit(SLICES)).alias("slice"))
     )
-    cells = sized.groupBy("source", "cell").agg(F.sum("parts").alias("parts"), F.sum("size").alias("size"))
+    cells = sized.groupBy("source", "cell").agg(F.sum("filled").alias("filled"), F.sum("size").alias("size"))
     in_source = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    starts = cells.select("source", "cell", F.coalesce(F.sum("parts").over(in_source), F.lit(0)).alias("before"))
+    starts = cells.select("source", "cell", F.coalesce(F.sum("filled").over(in_source), F.lit(0)).alias("before"))
     sizes = cells.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, total_share, most_copies)
     known = starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
@@ -87,28 +84,20 @@ def mix_sources(
     in_cell = Window.partitionBy("source", "cell").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
     copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    end = F.col("before") + F.sum("parts").over(in_cell)
+    end = F.col("before") + F.sum("filled").over(in_cell)
     crossed = lambda at: F.floor(at * copies + offset)
-    dealt = placed.withColumn("end", end).withColumn("dealt", crossed(F.col("end")) - crossed(F.col("end") - F.col("parts")))
-    whole = F.coalesce(F.floor(F.try_divide("dealt", "parts")), F.lit(0))
-    rest = F.floor(F.try_divide((F.col("dealt") - whole * F.col("parts")) * F.col("size"), F.col("parts")))
-    taken = F.least(F.coalesce(whole * F.col("size") + rest, F.lit(0)), F.floor(most_copies * F.col("size"))).cast("long")
-    return dealt.select("row.*", "size", "source_size", "target", taken.alias("taken"))
+    taken = (crossed(F.col("end")) - crossed(F.col("end") - F.col("filled"))) * F.col("size")
+    return placed.withColumn("end", end).select("row.*", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def mixed(docs: DataFrame, id_column: str = "doc_id", column: str = "text", source: str = "source", n_chars: str = "n_chars") -> DataFrame:
-    """The documents of the mix: a row for each copy taken, a partly taken text cut after its last taken word.
+    """The documents of the mix: a row for each copy taken.
 
-    The columns are those of `docs`, with n_chars set to the new length.
+    The columns are those of `docs`, with n_chars set to the length of the text.
     """
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *[F.col(f"`{c}`").alias(n) for c, n in ((id_column, "id"), (column, "body"), (source, "of"))])
     rows = mix_sources(packed, "id", "body", "of", keep=["doc", "body"]).where("taken > 0")
-    whole = F.floor(F.col("taken") / F.col("size")).cast("int")
-    rest = (F.col("taken") % F.col("size")).cast("int")
-    copies = F.concat(F.array_repeat(F.lit(0), whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    one = rows.select("doc", "body", F.explode(copies).alias("words"))
-    ends = F.split("body", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # a piece ends with each word
-    start = F.array_join(F.slice(ends, 1, F.col("words")), "")
-    text = F.when(F.col("words") == 0, F.col("body")).otherwise(start)
-    new = {column: text, n_chars: F.length(text).cast("long")}
+    copies = F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int"))
+    one = rows.select("doc", "body", F.explode(copies))
+    new = {n_chars: F.length("body").cast("long")}
     return one.select(*[(new[c] if c in new else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

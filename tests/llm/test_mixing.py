@@ -67,6 +67,19 @@ def test_documents_of_the_mix(spark):
     assert got == Counter({k: v for k, v in taken.items() if v})
 
 
+def test_long_documents_are_taken_whole(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [words(rng, rng.randrange(500, 4000)) for _ in range(300)], rng.choices("abc", k=300))
+    whole = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert all(r["text"] == whole[r["doc_id"]] for r in mixed(docs).collect())
+    taken, target = Counter(), {}
+    for r in mix_sources(docs, keep=["source"]).collect():
+        assert r["taken"] % r["size"] == 0
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+    assert all(abs(taken[s] - target[s]) < 4000 + 0.02 * target[s] for s in target)
+
+
 def test_odd_rows(spark, odd_documents):
     rows = mix_sources(odd_documents, keep=["source", "window"]).collect()
     assert len(rows) == 11
