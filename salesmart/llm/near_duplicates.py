@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.counting import find
 from salesmart.llm.rows import in_slices, with_columns, without_rows
 from salesmart.llm.words import blocks, mix, shingle_hashes, word_hashes
 from salesmart.workspace import checkpointed
@@ -29,6 +30,9 @@ BAND_REGISTERS = 5
 # The same bands lengthened by 3 registers split crowded buckets of less similar texts.
 LONG_BAND_REGISTERS = 8
 
+# Runs with at least this share of all places of shared runs are known as common to every task: at most 2**20 of them.
+COMMON_SHARE = 2.0**-20
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -158,12 +162,61 @@ def further_candidates(keyed: DataFrame, attempt: int) -> DataFrame:
     return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
 
+def common_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Word runs that many texts of (node, root, runs) rows have, sorted, and about how many do."""
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            run, n = np.unique(np.frombuffer(b"".join(batch.column("runs").to_pylist()), dtype=np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(run[n > 1].astype(np.int64)), pa.array(n[n > 1])], names=["run", "n"])
+
+    counts = checkpointed(runs.mapInArrow(shared, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = counts.where(F.col("n") >= total * COMMON_SHARE).orderBy("run").toArrow()
+    return common.column("run").to_numpy().astype(np.uint32), common.column("n").to_numpy()
+
+
+def remaining_candidates(runs: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different classes that can resemble each other, from (node, root, runs) rows.
+
+    With the runs of each text in one order, the same for all, two texts that share 0.8 of
+    their runs also share one of the first 0.2 of each. The rarest come first, so few texts meet.
+    """
+    common = runs.sparkSession.sparkContext.broadcast(common_runs(runs))
+
+    def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n_texts = common.value
+        for batch in in_slices(batches):
+            firsts, sizes = [], []
+            for text in batch.column("runs").to_pylist():
+                own = np.frombuffer(text, dtype=np.uint32)
+                at = find(known, own)
+                n = np.zeros(len(own), dtype=np.int64)
+                n[at >= 0] = n_texts[at[at >= 0]]
+                firsts.append(own[np.lexsort((own, n))][: len(own) - int(MIN_RESEMBLANCE * len(own)) + 1])
+                sizes.append(len(own))
+            lengths = [len(f) for f in firsts]
+            place = np.concatenate([np.arange(n) for n in lengths])
+            columns = [place, *(np.repeat(values, lengths) for values in (batch.column("node").to_numpy(), batch.column("root").to_numpy(), np.array(sizes)))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).astype(np.int64)), *map(pa.array, columns)], names=["run", "place", "node", "root", "size"])
+
+    firsts = checkpointed(runs.mapInArrow(first_runs, "run long, place long, node long, root long, size long"))
+    firsts = checkpointed(firsts.join(firsts.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"), "run", "left_semi"))
+    a, b = firsts.alias("a"), firsts.alias("b")
+    # If this is the first run that the two share, they share at most the rest of the shorter one.
+    most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = most >= MIN_RESEMBLANCE * (F.col("a.size") + F.col("b.size") - most) - 1e-6
+    met = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & enough)
+    return met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
     """(node, root) for the linked ones of the nodes (node, keys).
 
     In a large group, two texts may be like each other but like neither end of their
     buckets. So buckets that still hold several classes are searched again with other texts
-    in the place of the ends, until that finds no more links.
+    in the place of the ends, until that finds no more links. Texts in buckets of four or
+    more that hold several classes even then are searched for all links that are left.
     """
     shared = checkpointed(shared_keys(nodes.select("node", F.explode("keys").alias("key"))))
     classes, attempt = components(links(checkpointed(candidates(shared)), runs)), 0
@@ -174,9 +227,18 @@ def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
         keyed = open_keys.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "key")
         found = checkpointed(links(further_candidates(keyed, attempt), runs))
         if found.isEmpty():
-            return classes
+            break
         known = classes.select(F.col("node").alias("a"), F.col("root").alias("b"))
         classes, attempt = components(known.unionByName(found)), attempt + 1
+    # In a bucket of three, each text has met both others.
+    crowded = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 3 and low < high")
+    left = keyed.join(crowded, "key", "left_semi").select("node", "root").distinct()
+    left = checkpointed(left.join(runs.withColumnRenamed("row", "node"), "node"))
+    found = checkpointed(links(remaining_candidates(left), runs))
+    if found.isEmpty():
+        return classes
+    known = classes.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return components(known.unionByName(found))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:

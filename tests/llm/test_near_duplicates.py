@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from salesmart.llm.near_duplicates import near_duplicates, prob_min_hash, without_near_duplicates
+from salesmart.llm.near_duplicates import classes_of, near_duplicates, prob_min_hash, without_near_duplicates
 from tests.llm.conftest import documents, words
 
 
@@ -63,6 +63,28 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(set(_classes(texts)))
 
 
+def test_few_pairs_among_many_texts_of_a_template(spark):
+    """The template and its texts are made up: all are alike at about 0.7, ten pairs above 0.8."""
+    rng = random.Random(3)
+    template = words(rng, 330, 10**6)
+    texts = [f"{template} {words(rng, 65, 10**6)}" for _ in range(1500)]
+    pairs = {1000 + i: 400 + i for i in range(10)}
+    for one, other in pairs.items():
+        texts[one] = " ".join([*texts[other].split()[:-36], words(rng, 36, 10**6)])
+    rows = near_duplicates(documents(spark, texts).coalesce(1)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: pairs.get(i, i) for i in range(1500)}
+
+
+def test_a_crowded_bucket_is_searched_to_the_end(spark):
+    """One alike pair among 400 made-up texts under one key; drawn partners hardly ever meet it."""
+    rng = np.random.default_rng(1)
+    runs = [np.unique(rng.integers(0, 2**32, 100, dtype=np.uint32)) for _ in range(400)]
+    runs[250] = np.unique(np.append(runs[120][:-5], runs[7][:5]))
+    nodes = spark.createDataFrame([(i, [7]) for i in range(400)], "node long, keys array<long>")
+    texts = spark.createDataFrame([(i, r.tobytes()) for i, r in enumerate(runs)], "row long, runs binary")
+    assert {(r["node"], r["root"]) for r in classes_of(nodes, texts).collect()} == {(250, 120)}
+
+
 def test_registers_agree_with_the_probability_jaccard():
     rng = np.random.default_rng(1)
     elements = rng.integers(0, 2**63, 300).astype(np.uint64)
