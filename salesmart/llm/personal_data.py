@@ -88,6 +88,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts; the words after one can look like a part of it, so shorter ends are tried too."""
+    m = _IBAN.search(text)
+    while m:
+        start, end = m.span()
+        while end > start and not (15 <= len(text[start:end].replace(" ", "")) <= 34 and mod_97(text[start:end])):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        else:
+            space = text.find(" ", start, m.end())
+            end = space if space > 0 else m.end()
+        m = _IBAN.search(text, end)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -101,9 +116,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 8 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(m[0].replace(" ", "")) <= 34 and mod_97(m[0]):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _SSN.finditer(text):
         yield "ssn", *m.span()
     for m in _ACCESS_KEY.finditer(text):

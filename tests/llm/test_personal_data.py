@@ -59,3 +59,11 @@ def test_rows(spark, odd_documents):
     assert [tuple(r)[1:] for r in clean.where("doc_id < 2").orderBy("doc_id").collect()] == [("é <email>", "en", "web", 9), (None, "en", "web", None)]
     assert personal_data(odd_documents).count() == redacted(odd_documents).count() == 11
     assert personal_data(odd_documents.limit(0)).count() == 0
+
+
+def test_bank_account_before_an_upper_case_word():
+    """The account is a published example, not a real one."""
+    account = "ES91 2100 0418 4502 0005 1332"
+    for text in (f"{account} BIC", f"{account} {account}", f"AB12 CDEF 3456 {account} 2024"):
+        found = [text[s.start : s.end] for s in find_spans(text) if s.kind == "iban"]
+        assert found == [account] * text.count(account)
