@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a folder with the tables `documents` and `pages`.
+"""Ready-to-run jobs over a folder with the tables `documents`, `pages` and `benchmark`.
 
 Each takes a SparkSession and the folder and returns one row for each document, page or
 piece of a document.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import licenses, lm_scores, main_text, mixing, near_duplicates, packing, personal_data, quality, token_files
+from salesmart.llm import importance, licenses, lm_scores, main_text, mixing, near_duplicates, packing, personal_data, quality, token_files
 from salesmart.workspace import new_folder
 
 # A tokenizer file in the folder that TOKENIZER_DIR names.
@@ -91,3 +91,8 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of each page."""
     texts = main_text.main_text(spark.read.parquet(f"{input_dir}/pages.parquet"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_like_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The weight of each document by its likeness to the benchmark texts, and the rank of those drawn."""
+    return importance.draw_like_target(documents(spark, input_dir), spark.read.parquet(f"{input_dir}/benchmark.parquet"))
