@@ -12,19 +12,22 @@ named by `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import groups, keys, targets
 from salesmart.plans import quality, report, sales
+from salesmart.plans.incremental import IncrementalTarget, load_new_files
 from salesmart.plans.inputs import SalesInputs
 from salesmart.plans.load import LoadTarget, load_sales_fact
 from salesmart.schemas import DATASETS
 from salesmart.sources import lines as line_sources
 from salesmart.sources.tables import read_table
-from salesmart.workspace import checkpointed, work_dir
+from salesmart.workspace import checkpointed, new_folder, work_dir
 
 FACT_TABLE = "salesmart_sales_fact"
 FACT_BY_PERIOD_TABLE = "salesmart_sales_fact_by_period"
@@ -195,6 +198,17 @@ def sales_fact_by_period_partition(spark: SparkSession, input_dir: str) -> DataF
     return load_sales_fact(spark, input_dir, by_period_load_target(spark))
 
 
+def sales_fact_in_two_loads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the files landed before 2022, then all later ones into the months that they change; the table's rows.
+
+    Each run starts a new fact table. A regular load calls `load_new_files` with one target every time.
+    """
+    name = f"{FACT_TABLE}_{uuid.uuid4().hex}"
+    target = IncrementalTarget(name, f"{name}_rejects", new_folder(spark, "salesmart/tables/sales_fact_by_file"))
+    load_new_files(spark, input_dir, target, landed_before=datetime(2022, 1, 1, tzinfo=timezone.utc))
+    return load_new_files(spark, input_dir, target)
+
+
 def fact(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fact rows of `input_dir`, computed and not written."""
     return _inputs(spark, input_dir).fact()

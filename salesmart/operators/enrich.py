@@ -53,14 +53,15 @@ def join_details_orders(details: DataFrame, orders: DataFrame, keep: tuple[str,
     return line_cols.join(header_cols, "order_id", "left")
 
 
-def join_sales_targets(lines: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add month_of_order_date, target and sales_target_period for the line's month and category."""
+def join_sales_targets(lines: DataFrame, targets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add month_of_order_date, target and sales_target_period for the line's month and category, and any `keep` columns."""
     side = broadcast_if_small(
         targets.select(
             F.col("sales_target_period"),
             F.col("category").alias("target_category"),
             "month_of_order_date",
             "target",
+            *keep,
         )
     )
     cond = (lines["order_period"] == side["sales_target_period"]) & (

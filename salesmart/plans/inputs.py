@@ -49,7 +49,16 @@ class SalesInputs:
         Headers and order lines grow with the business and are spread over the
         cores; the monthly target file stays a few hundred lines and is not.
         """
-        parts = {d: line_sources.skip_first_lines(line_sources.read_dataset_lines(spark, input_dir, d)) for d in DATASETS}
+        return cls._from_lines(spark, {d: line_sources.read_dataset_lines(spark, input_dir, d) for d in DATASETS})
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, input_dir: str, files: DataFrame) -> "SalesInputs":
+        """The same for the landed files named in `files` (file_name, dataset) alone."""
+        return cls._from_lines(spark, {d: line_sources.read_files(spark, input_dir, d, files) for d in DATASETS})
+
+    @classmethod
+    def _from_lines(cls, spark: SparkSession, lines: dict[str, DataFrame]) -> "SalesInputs":
+        parts = {d: line_sources.skip_first_lines(part) for d, part in lines.items()}
         return cls(spread(spark, parts[ORDERS]), spread(spark, parts[DETAILS]), parts[TARGETS])
 
     def keep_parsed_details(self) -> None:

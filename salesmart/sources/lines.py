@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.broadcast import broadcast_if_small
-from salesmart.schemas import DATASETS, DETAILS, ORDERS, TARGETS
+from salesmart.schemas import DATASETS, DETAILS, LINE_SCHEMA, ORDERS, TARGETS
 from salesmart.workspace import checkpointed
 
 # Line table name for each dataset.
@@ -41,7 +41,7 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
-def scanned_text(spark: SparkSession, path: str) -> DataFrame:
+def scanned_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """(line, path, arrived_at, block, id) for each line of the text files at `path`, its carriage return included.
 
     Files are read in blocks; `id` grows line by line within a block.
@@ -61,8 +61,8 @@ def _delivered_name(dataset: str) -> Column:
     return F.regexp_extract("path", rf"/({dataset}(?:/.*|\.csv))$", 1)
 
 
-def read_text_lines(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Delivered text files at `path` (a file, or a folder with files at any depth) as (file_name, line_no, line).
+def read_text_lines(spark: SparkSession, path: str | list[str], dataset: str) -> DataFrame:
+    """Delivered text files at `path` (files, or a folder with files at any depth) as (file_name, line_no, line).
 
     Both CR LF and LF line ends are removed; a final line end does not make an extra line.
     A line's number is its place in its block after all lines of the file's earlier blocks.
@@ -95,6 +95,36 @@ def read_dataset_lines(spark: SparkSession, input_dir: str, dataset: str) -> Dat
     return read_text_lines(spark, _text_path(spark, input_dir, dataset), dataset)
 
 
+def listed_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """(file_name, dataset, arrived_at) of the landed files, without reading their lines.
+
+    Without a `landing_files` table, a text file arrived when it was last modified.
+    """
+    table = os.path.join(input_dir, LANDING_TABLE + ".parquet")
+    if _exists(spark, table):
+        return spark.read.parquet(table).select("file_name", "dataset", "arrived_at")
+    parts = [listed_text_files(spark, input_dir, dataset) for dataset in DATASETS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def listed_text_files(spark: SparkSession, input_dir: str, dataset: str) -> DataFrame:
+    """(file_name, dataset, arrived_at) of a dataset's text files, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_text_path(spark, input_dir, dataset))
+    return files.select(_delivered_name(dataset).alias("file_name"), F.lit(dataset).alias("dataset"), F.col("modificationTime").alias("arrived_at"))
+
+
+def read_files(spark: SparkSession, input_dir: str, dataset: str, files: DataFrame) -> DataFrame:
+    """Lines of those of a dataset's files whose file_name is in `files`; other text files aren't read."""
+    table = os.path.join(input_dir, LINE_TABLES[dataset] + ".parquet")
+    if _exists(spark, table):
+        return read_line_table(spark, table).join(broadcast_if_small(files.select("file_name")), "file_name", "left_semi")
+    # Names of files, which Spark's own file listing holds on the driver too.
+    names = [r["file_name"] for r in files.where(F.col("dataset") == dataset).select("file_name").collect()]
+    if not names:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    return read_text_lines(spark, [os.path.join(input_dir, name) for name in names], dataset)
+
+
 def skip_first_lines(lines: DataFrame) -> DataFrame:
     """Drop line 1 of every file: the title, by position."""
     return lines.where(F.col("line_no") > 1)

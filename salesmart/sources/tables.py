@@ -94,6 +94,26 @@ def publish_version(spark: SparkSession, table: str, folder: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{_escaped(folder)}'")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that `table` reads."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
+def publish_versions(spark: SparkSession, folders: dict[str, str]) -> None:
+    """Make the rows in each folder those of its table; if one table can't be changed, all stay as they were."""
+    before = {table: table_location(spark, table) for table in folders}
+    changed = []
+    try:
+        for table, folder in folders.items():
+            changed.append(table)
+            publish_version(spark, table, folder)
+    except BaseException:
+        for table in reversed(changed):
+            publish_version(spark, table, before[table])
+        raise
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """All rows of a loaded table (SELECT * FROM table)."""
     return spark.table(table)

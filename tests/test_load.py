@@ -71,24 +71,34 @@ def test_blank_and_empty_field_do_not_fail_strict(spark, scratch):
     assert load_sales_fact(spark, folder, _target(scratch, "strict_blank"), strict=True).count() == 3
 
 
-@pytest.mark.parametrize("partition_by", [(), ("order_period",)])
-@pytest.mark.parametrize("step", ["write_version", "publish_version"])
-def test_failed_load_keeps_old_rows(spark, scratch, monkeypatch, step, partition_by):
-    target = replace(_target(scratch, f"fail_{step}_{len(partition_by)}"), fact_partition_by=partition_by)
+@pytest.mark.parametrize(
+    "step, call, partition_by",
+    [("write_version", 2, ()), ("publish_version", 1, ()), ("publish_version", 2, ()), ("publish_version", 2, ("order_period",))],
+)
+def test_failed_load_keeps_old_rows(spark, scratch, monkeypatch, step, call, partition_by):
+    target = replace(_target(scratch, f"fail_{step}_{call}_{len(partition_by)}"), fact_partition_by=partition_by)
     good = write_landing(f"{scratch}/good", CLEAN_HEADERS, CLEAN_DETAILS, ["Apr-18,Toys,100"])
     load_sales_fact(spark, good, target)
-    before = sorted(map(tuple, read_table(spark, target.fact_table).collect()))
+    rows = lambda: [sorted(map(str, read_table(spark, t).collect())) for t in (target.fact_table, target.reject_table)]
+    before = rows()
 
     from salesmart.sources import tables
 
-    def broken(*args):
-        raise RuntimeError("made-up failure")
+    works, calls = getattr(tables, step), []
 
-    monkeypatch.setattr(tables, step, broken)
-    other = write_landing(f"{scratch}/other", CLEAN_HEADERS, CLEAN_DETAILS[:1], ["Apr-18,Toys,100"])
+    def breaks_once(*args):
+        calls.append(args)
+        if len(calls) == call:
+            raise RuntimeError("made-up failure")
+        return works(*args)
+
+    monkeypatch.setattr(tables, step, breaks_once)
+    other = write_landing(f"{scratch}/other", CLEAN_HEADERS, CLEAN_DETAILS[:1], ["Apr-18,Toys,100", ""])
     with pytest.raises(RuntimeError):
         load_sales_fact(spark, other, target)
-    assert sorted(map(tuple, read_table(spark, target.fact_table).collect())) == before
+    assert rows() == before
+    # The same load can be repeated.
+    assert load_sales_fact(spark, other, target).count() == 1
 
 
 def test_failed_write_leaves_no_folder(spark, scratch):
