@@ -7,7 +7,9 @@
     spark-submit ... -m salesmart stream --input-dir s3://bucket/landing \\
         --output s3://bucket/stream/sales_fact [--until-caught-up]
 
-The stream writes fact rows under kind=fact and rejected lines under kind=reject.
+`load --new-files-only` loads the files that no earlier load took, and rewrites only the months
+that they change. The stream joins each order line with the headers and targets landed when
+its file did. It writes fact rows under kind=fact and rejected lines under kind=reject.
 
 Table locations default to folders under the session's `spark.checkpoint.dir`.
 """
@@ -20,8 +22,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from salesmart import jobs
+from salesmart.plans.incremental import IncrementalTarget, load_new_files
 from salesmart.plans.load import LoadTarget, load_sales_fact
-from salesmart.streaming.load import StreamPaths, await_all, landed_headers, start_sales_fact_stream
+from salesmart.streaming.as_of import start_current_sales_fact_stream
+from salesmart.streaming.load import StreamPaths, await_all
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,6 +43,10 @@ def _parser() -> argparse.ArgumentParser:
         "--partition-by-month", action="store_true", help="write the fact table in one folder per order_period"
     )
 
+    load.add_argument(
+        "--new-files-only", action="store_true", help="load only files that no earlier such load took; the tables are views"
+    )
+
     stream = sub.add_parser("stream", help="append order-line files to a fact folder as they land")
     stream.add_argument("--input-dir", required=True)
     stream.add_argument("--output", required=True)
@@ -53,6 +61,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     root = jobs.work_dir(spark) + "/salesmart"
     if args.command == "load":
         name = args.fact_table.replace(".", "_")
+        if args.new_files_only:
+            if args.strict or args.reject_location:
+                raise SystemExit("--new-files-only takes neither --strict nor --reject-location")
+            new = IncrementalTarget(
+                args.fact_table, args.reject_table or f"{args.fact_table}_rejects", args.fact_location or f"{root}/tables/{name}"
+            )
+            print(f"{args.fact_table}: {load_new_files(spark, args.input_dir, new).count()} rows")
+            return 0
         target = LoadTarget(
             fact_table=args.fact_table,
             fact_location=args.fact_location or f"{root}/tables/{name}",
@@ -64,12 +80,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"{args.fact_table}: {rows} rows")
         return 0
     checkpoint = args.checkpoint or f"{root}/streams/{args.output.rstrip('/').split('/')[-1]}"
-    targets = jobs.dedupe_sales_targets(spark, args.input_dir)
     output = StreamPaths(output=args.output, checkpoint=checkpoint)
-    query = start_sales_fact_stream(
-        spark, args.input_dir, lambda: landed_headers(spark, args.input_dir), targets, output, available_now=args.until_caught_up
-    )
-    await_all(query)
+    await_all(start_current_sales_fact_stream(spark, args.input_dir, output, available_now=args.until_caught_up))
     return 0
 
 

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import groups, keys, targets
-from salesmart.plans import quality, report, sales
+from salesmart.plans import quality, redelivery, report, sales
 from salesmart.plans.incremental import IncrementalTarget, load_new_files
 from salesmart.plans.inputs import SalesInputs
 from salesmart.plans.load import LoadTarget, load_sales_fact
-from salesmart.schemas import DATASETS
+from salesmart.schemas import DATASETS, DETAILS
 from salesmart.sources import lines as line_sources
 from salesmart.sources.tables import read_table
 from salesmart.workspace import checkpointed, new_folder, work_dir
@@ -124,6 +124,17 @@ def repeated_detail_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.repeated_detail_lines(_inputs(spark, input_dir).details_lines)
 
 
+def redelivered_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Files delivered again under another name, and the sales that they count twice."""
+    inputs, lines = _inputs(spark, input_dir), None
+    for d in DATASETS:
+        valid = F.col("reason").isNull()
+        amount = F.when(valid, F.col("amount")) if d == DETAILS else F.lit(None).cast("double")
+        part = inputs.classified(d).select("file_name", "line_no", "line", valid.alias("valid"), amount.alias("amount"))
+        lines = part if lines is None else lines.unionByName(part)
+    return redelivery.redelivered_files(lines, line_sources.listed_files(spark, input_dir))
+
+
 def city_in_several_states(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.city_in_several_states(_inputs(spark, input_dir).valid_orders)
 

@@ -50,13 +50,15 @@ def _any_empty(cols: list[Column]) -> Column:
     return cond
 
 
-def _split(lines: DataFrame, names: tuple[str, ...], extra: dict[str, Column]) -> DataFrame:
+def _split(lines: DataFrame, names: tuple[str, ...], extra: dict[str, Column], keep: tuple[str, ...]) -> DataFrame:
     """Lines with their fields split once: the raw fields by name, `_n` (field count),
-    `_blank`, and the `extra` columns (number cores), each computed once per line."""
-    split = lines.select(*KEY, "line", split_fields(F.col("line")).alias("_f"))
+    `_blank`, the `keep` columns of the lines, and the `extra` columns (number cores), each
+    computed once per line."""
+    split = lines.select(*KEY, "line", *keep, split_fields(F.col("line")).alias("_f"))
     return split.select(
         *KEY,
         "line",
+        *keep,
         *[field(F.col("_f"), i).alias(name) for i, name in enumerate(names)],
         F.size("_f").alias("_n"),
         is_blank(F.col("line")).alias("_blank"),
@@ -74,9 +76,9 @@ def _settle(split: DataFrame, columns: list[Column]) -> DataFrame:
     return split.select(F.inline(F.array(F.struct(*columns))))
 
 
-def classify_orders(lines: DataFrame) -> DataFrame:
-    """Order header lines with parsed fields and a reject reason (NULL when valid)."""
-    split = _split(lines, ORDER_FIELDS, {})
+def classify_orders(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Order header lines with parsed fields and a reject reason (NULL when valid), and any `keep` columns."""
+    split = _split(lines, ORDER_FIELDS, {}, keep)
     date = parse_order_date(F.col("order_date"))
     split = split.withColumn("_date", date)
     reason = _reason(
@@ -97,11 +99,12 @@ def classify_orders(lines: DataFrame) -> DataFrame:
             F.col("state"),
             F.col("city"),
             reason.alias("reason"),
+            *[F.col(c) for c in keep],
         ],
     )
 
 
-def classify_details(lines: DataFrame) -> DataFrame:
+def classify_details(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order detail lines with typed amount, profit and quantity and a reject reason."""
     split = _split(
         lines,
@@ -111,6 +114,7 @@ def classify_details(lines: DataFrame) -> DataFrame:
             "_profit": decimal_core(F.get(F.col("_f"), 2)),
             "_quantity": integer_core(F.get(F.col("_f"), 3)),
         },
+        keep,
     )
     amount = decimal_value(F.col("_amount"))
     profit = decimal_value(F.col("_profit"))
@@ -133,13 +137,14 @@ def classify_details(lines: DataFrame) -> DataFrame:
             F.col("category"),
             F.col("sub_category"),
             reason.alias("reason"),
+            *[F.col(c) for c in keep],
         ],
     )
 
 
-def classify_targets(lines: DataFrame) -> DataFrame:
+def classify_targets(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Target lines with a typed target, the month's period and a reject reason."""
-    split = _split(lines, TARGET_FIELDS, {"_target": decimal_core(F.get(F.col("_f"), 2))})
+    split = _split(lines, TARGET_FIELDS, {"_target": decimal_core(F.get(F.col("_f"), 2))}, keep)
     split = split.withColumn("_period", month_label_period(F.col("month_of_order_date")))
     target = decimal_value(F.col("_target"))
     reason = _reason(
@@ -159,6 +164,7 @@ def classify_targets(lines: DataFrame) -> DataFrame:
             target.alias("target"),
             F.col("_period").alias("sales_target_period"),
             reason.alias("reason"),
+            *[F.col(c) for c in keep],
         ],
     )
 
