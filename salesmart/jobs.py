@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import groups, keys, targets
-from salesmart.plans import quality, redelivery, report, sales
+from salesmart.plans import baskets, cohorts, forecast, quality, redelivery, report, sales, spellings
 from salesmart.plans.incremental import IncrementalTarget, load_new_files
 from salesmart.plans.inputs import SalesInputs
 from salesmart.plans.load import LoadTarget, load_sales_fact
@@ -323,6 +323,25 @@ def new_vs_returning_customers(spark: SparkSession, input_dir: str) -> DataFrame
     return sales.new_vs_returning_customers(summed_fact(spark, input_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    return cohorts.customer_cohort_retention(summed_fact(spark, input_dir))
+
+
+def sub_categories_bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    return baskets.sub_categories_bought_together(_inputs(spark, input_dir).valid_details)
+
+
+def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    inputs = _inputs(spark, input_dir)
+    return spellings.spelling_variants(inputs.valid_orders, inputs.valid_details, inputs.valid_targets)
+
+
+def category_sales_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each category's last twelve months as forecast from the months before, beside what was sold."""
+    monthly = checkpointed(sales_vs_target(spark, input_dir))
+    return forecast.category_sales_forecast(monthly, dedupe_sales_targets(spark, input_dir))
+
+
 def average_order_value_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
     return sales.average_order_value_by_month(summed_fact(spark, input_dir))
 

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from salesmart import jobs
+from salesmart.plans.load import LoadTarget, load_sales_fact, read_traced_fact
+from salesmart.schemas import SALES_FACT_COLUMNS
 from salesmart.sources.lines import read_dataset_lines
 from tests.helpers import write_file
 
@@ -44,3 +46,13 @@ def test_reports_and_file_reports(spark, folder):
     assert jobs.arrival_lag_by_month(spark, folder).count() == 1
     os.utime(f"{folder}/list_of_orders.csv", (2_000_000_000, 2_000_000_000))
     assert jobs.lines_before_header(spark, folder).count() == 50
+
+
+def test_facts_are_traced_to_their_lines(spark, folder, scratch):
+    target = LoadTarget("traced_fact", f"{scratch}/fact", "traced_rejects", f"{scratch}/rejects", trace_lines=True)
+    assert load_sales_fact(spark, folder, target).columns == list(SALES_FACT_COLUMNS)
+    rows = read_traced_fact(spark, "traced_fact").collect()
+    assert sorted(r["detail_line_no"] for r in rows) == [i for i, line in enumerate(DETAILS, 2) if line]
+    assert all(DETAILS[r["detail_line_no"] - 2].startswith(f"{r['order_id']},{r['amount']:.2f},") for r in rows)
+    blank = spark.table("traced_rejects").where("dataset = 'order_details'").collect()
+    assert sorted(r["line_no"] for r in blank) == [i for i, line in enumerate(DETAILS, 2) if not line]
