@@ -1,38 +1,36 @@
-"""The main text of web pages: what a host repeats from page to page goes, then what the markup says is no article.
-
-The words of all pages of a host form token streams. Their suffixes are sorted as deep as a
-passage must be long to count, by a hash of the host and these words: each task sorts those
-of its own pages, and equal ones are added up over all tasks. Passages found on several
-pages are the host's furniture, wherever they stand. Pages with the same main text count as
-one, so copies of an article are no furniture. Of the words left, those in the article stay,
-or on a page that marks none, all outside of menus, notices and the like.
+"""The main text of web pages: what the markup marks as an article, less the furniture that a host repeats around it.
+
+The blocks of text of all pages of a host form token streams. The suffixes that begin or end a
+block are compared over all pages, each as deep as the block or MIN_WORDS words, whichever is
+longer. So every block that lies in a long passage found on other pages is known, while only a
+few hashes of each page are shuffled. Such blocks are furniture only where nothing but furniture
+stands before or after them. Everything between stays, repeated paragraphs included.
+
+Where a page marks its article, the markup settles the edges, and only a short line that stands
+there on most pages of the host goes. Pages with the same main text count as one, so copies
+of an article are no furniture.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-import zlib
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.counting import count_keys, find
 from salesmart.llm.rows import in_slices, texts_of
-from salesmart.llm.words import blocks, mix, shingle_hashes, word_hashes
+from salesmart.operators.broadcast import broadcast_if_small
 from salesmart.workspace import checkpointed
 
-# A passage of this many words on this many pages of a host is not part of any article.
-REPEAT_WORDS = 8
-REPEAT_PAGES = 3
-# An article with at least this many repeated words, more than half of all, is an edited copy of others and stays whole.
-COPIED_WORDS = 50
-# A passage with at least this share of all places of repeated ones is sent to every task: at most 2**21 of them.
-FREQUENT_SHARE = 2.0**-21
+# A passage has at least this many words, and is furniture from this many different pages of a host on.
+MIN_WORDS = 8
+MIN_PAGES = 3
+# Inside a marked article, furniture has no more words than this at either end, and stands on half of the host's pages.
+LINE_WORDS = 20
 
 # Where a block of text stands: in furniture, elsewhere on the page, or in an article.
 ASIDE, BODY, INSIDE = "012"
@@ -52,6 +50,10 @@ LEFT_OUT_NAMES = {
     "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar",
     "social", "sponsored", "subscribe",
 }
+# Those that say it of an article too, which is then a comment or an advert.
+NO_ARTICLE_NAMES = {"ad", "ads", "advert", "advertisement", "comment", "comments", "promo", "related", "sponsored"}
+# Words that make a class name say something of the page's layout, as in `no-sidebar`.
+LAYOUT_WORDS = {"has", "hide", "no", "with", "without"}
 # Elements that end an open paragraph or item of the same kind.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
 
@@ -89,8 +91,10 @@ class _Page(HTMLParser):
         if self.open and self.open[-1][0] in _CLOSES.get(tag, ()):
             self.open.pop()
         out, article, unseen = self._state()
-        names = {word for name, value in attrs if name in ("class", "id", "role") for word in re.split(r"[^a-z]+", (value or "").lower())}
-        out = out or tag in LEFT_OUT or (tag == "header" and not article) or bool(names & LEFT_OUT_NAMES and tag not in ("html", "body", *ARTICLE))
+        named = [set(re.split(r"[^a-z]+", n)) for key, value in attrs if key in ("class", "id", "role") for n in (value or "").lower().split()]
+        names = set().union(*(words for words in named if not words & LAYOUT_WORDS))
+        telling = {"html": set(), "body": set(), "main": set(), "article": NO_ARTICLE_NAMES}.get(tag, LEFT_OUT_NAMES)
+        out = out or tag in LEFT_OUT or (tag == "header" and not article) or bool(names & telling)
         self.open.append((tag, out, article or (tag in ARTICLE and not out), unseen or tag in UNSEEN))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,61 +116,64 @@ class _Page(HTMLParser):
             (self.aside if out else self.parts).append(data)
 
 
-def all_blocks(html: str) -> tuple[list[str], str]:
-    """The blocks of text that a page shows, and where each stands."""
+def page_blocks(html: str) -> tuple[list[str], bool]:
+    """The blocks of a page's article, or of the whole page if it marks none; whether it does."""
     page = _Page()
     page.feed(html)
     page.close()
     page.end_block()
-    return [text for text, _ in page.blocks], "".join(place for _, place in page.blocks)
+    marked = any(place == INSIDE for _, place in page.blocks)
+    return [text for text, place in page.blocks if place == (INSIDE if marked else BODY)], marked
 
 
-def main_place(places: str) -> str:
-    """Where the main text of a page stands: in its article, if it marks one."""
-    return INSIDE if INSIDE in places else BODY
+def _key(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(parts).encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def page_blocks(html: str) -> tuple[list[str], bool]:
-    """The blocks of a page's article, or of the whole page if it marks none; whether it does."""
-    texts, places = all_blocks(html)
-    main = main_place(places)
-    return [text for text, place in zip(texts, places) if place == main], main == INSIDE
-
-
-def suffix_keys(streams: Sequence[bytes]) -> list[np.ndarray]:
-    """For each stream (a host, then words) the hash of its host and the next REPEAT_WORDS words, at each word that has as many."""
-    out = []
-    for start, end in blocks(streams):
-        words, first = word_hashes(streams[start:end])
-        runs = shingle_hashes(words, REPEAT_WORDS)
-        out += [mix(runs[a + 1 : max(b - REPEAT_WORDS + 1, a + 1)] ^ words[a]) for a, b in zip(first[:-1], first[1:])]
-    return out
-
-
-def _page_keys(packed: Sequence[bytes]) -> np.ndarray:
-    """The keys of packed streams, each once for every stream that has it."""
-    return np.concatenate([np.unique(keys) for keys in suffix_keys([zlib.decompress(p) for p in packed])])
-
-
-def text_without(stream: bytes, places: str, starts: np.ndarray) -> str:
-    """The main text of a stream without the passages of REPEAT_WORDS words that begin at `starts`."""
-    lines, main = stream.decode().split("\n")[1:], main_place(places)
-    gone = np.zeros(stream.count(b" ") + len(lines) + 1, dtype=bool)
-    for i in range(REPEAT_WORDS):
-        gone[starts + i] = True
-    main_words = np.repeat([place == main for place in places], [line.count(" ") + 1 for line in lines]).astype(bool)
-    repeats = int(gone[: len(main_words)][main_words].sum())
-    if main == INSIDE and repeats >= COPIED_WORDS and 2 * repeats > main_words.sum():
-        gone[:] = False
-    out, at = [], 0
-    for line, place in zip(lines, places):
-        end = at + line.count(" ") + 1
-        if place == main:
-            if gone[at:end].any():
-                line = " ".join(word for word, left_out in zip(line.split(" "), gone[at:end]) if not left_out)
-            out.append(line)
-        at = end
-    return "\n\n".join(filter(None, out))
+def passages(texts: Sequence[str]) -> Iterator[tuple[int, str]]:
+    """For each block, the passages of MIN_WORDS words or more that begin or end with it and hold it whole."""
+    words = [word for text in texts for word in text.split(" ")]
+    end = 0
+    for i, text in enumerate(texts):
+        start, end = end, end + text.count(" ") + 1
+        if end - start >= MIN_WORDS:
+            yield i, text
+            continue
+        if start + MIN_WORDS <= len(words):
+            yield i, " ".join(words[start : start + MIN_WORDS])
+        if end >= MIN_WORDS:
+            yield i, " ".join(words[end - MIN_WORDS : end])
+
+
+def _furniture(found: DataFrame) -> DataFrame:
+    """(__row, lead, trail): how many blocks are furniture at both ends of a page, where any are.
+
+    `found` has a row for each passage of a page, with its block and the block's number of words,
+    and one for the page's host, whose block is NULL.
+    """
+    pages = found.select("key", "content").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= MIN_PAGES)
+    seen = found.join(pages, "key").groupBy("__row", "block").agg(F.max("pages").alias("pages"), F.max("words").alias("words"))
+    block = F.struct("block", "pages", "words")
+    rows = seen.groupBy("__row").agg(
+        F.sort_array(F.collect_list(F.when(F.col("block").isNotNull(), block))).alias("seen"),
+        F.max(F.when(F.col("block").isNull(), F.col("pages"))).alias("of_host"),
+    )
+    shape = found.where("block IS NULL").select("__row", "blocks", "marked")
+    rows = rows.join(shape, "__row").where(F.col("of_host").isNotNull())
+    rows = rows.withColumn("seen", F.filter("seen", lambda s: ~F.col("marked") | (2 * s["pages"] >= F.col("of_host"))))
+
+    def run(places: Column) -> Column:
+        """The blocks that follow each other from one end of the page."""
+        return F.filter(places, lambda s, i: s["at"] == i)
+
+    at = lambda place: F.transform("seen", lambda s: F.struct(place(s).alias("at"), s["words"].alias("words")))
+    rows = rows.select(
+        "__row", "marked", run(at(lambda s: s["block"])).alias("first"),
+        run(F.reverse(at(lambda s: F.col("blocks") - 1 - s["block"]))).alias("last"),
+    )
+    words = lambda part: F.aggregate(part, F.lit(0).cast("long"), lambda n, s: n + s["words"])
+    size = lambda part: F.when(F.col("marked") & (words(part) > LINE_WORDS), 0).otherwise(F.size(part))
+    return rows.select("__row", size("first").alias("lead"), size("last").alias("trail")).where("lead + trail > 0")
 
 
 def main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), html: str = "html", url: str = "url") -> DataFrame:
@@ -181,45 +188,34 @@ def main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), html:
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[:-3]]
     names = narrow.schema.names[:-3]
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            streams, places, contents = [], [], []
-            for host, page in zip(texts_of(batch, "__host"), texts_of(batch, "__html")):
-                texts, place = all_blocks(page)
-                main, first = main_place(place), "//" + "".join(host.split())
-                streams.append(zlib.compress("\n".join([first, *texts]).encode(errors="replace"), 1))
-                places.append(place)
-                contents.append("\n".join([first, *(t for t, p in zip(texts, place) if p == main)]).encode(errors="replace"))
-            content = [int.from_bytes(hashlib.blake2b(c, digest_size=8).digest(), "big", signed=True) for c in contents]
-            new = [pa.array(content, type=pa.int64()), pa.array(places, type=pa.string()), pa.array(streams, type=pa.binary())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *new], names=[*names, "__row", "__content", "__places", "__stream"])
-
-    read = checkpointed(narrow.mapInArrow(parsed, ", ".join([*schema, "__row long, __content long, __places string, __stream binary"])))
-    copied = read.groupBy("__content").agg(F.min("__row").alias("__first"), F.count("*").alias("__n")).where("__n > 1")
-    different = read.join(copied, "__content", "left").where("__first is null or __first = __row")
-    repeated = checkpointed(count_keys(different, "__stream", _page_keys).where(F.col("n") >= REPEAT_PAGES))
-    least = (repeated.agg(F.sum("n")).first()[0] or 0) * FREQUENT_SHARE
-    frequent = repeated.where(F.col("n") >= least).select("key").toArrow().column("key").to_numpy()
-    known = pages.sparkSession.sparkContext.broadcast(np.sort(frequent.view(np.uint64)))
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = []
+            for row, host, page in zip(batch.column("__row").to_pylist(), texts_of(batch, "__host"), texts_of(batch, "__html")):
+                texts, marked = page_blocks(page)
+                if texts:
+                    content = _key(host, *texts)
+                    rows.append((row, _key(host), content, None, None, len(texts), marked))
+                    rows += [(row, _key(host, p), content, i, texts[i].count(" ") + 1, None, None) for i, p in passages(texts)]
+            columns = zip(*rows) if rows else [()] * 7
+            kinds = [pa.int64()] * 6 + [pa.bool_()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["__row", "key", "content", "block", "words", "blocks", "marked"]
+            )
+
+    keys = narrow.select("__row", "__host", "__html").mapInArrow(
+        found, "__row long, key long, content long, block long, words long, blocks long, marked boolean"
+    )
+    edges = checkpointed(_furniture(checkpointed(keys)))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            keys = [np.unique(k[find(known.value, k) < 0]) for k in suffix_keys([zlib.decompress(s) for s in batch.column("__stream").to_pylist()])]
-            row = np.repeat(batch.column("__row").to_numpy(), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.concatenate(keys).view(np.int64))], names=["__row", "key"])
-
-    if least > REPEAT_PAGES:  # else all are frequent
-        rare = read.select("__row", "__stream").mapInArrow(others, "__row long, key long").join(repeated.where(F.col("n") < least), "key", "left_semi")
-        read = read.join(rare.groupBy("__row").agg(F.collect_list("key").alias("__rare")), "__row", "left")
-    else:
-        read = read.withColumn("__rare", F.lit(None).cast("array<long>"))
-
-    def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            streams = [zlib.decompress(s) for s in batch.column("__stream").to_pylist()]
-            rare = [np.array(r or [], dtype=np.int64).view(np.uint64) for r in batch.column("__rare").to_pylist()]
-            starts = [np.flatnonzero((find(known.value, keys) >= 0) | np.isin(keys, r)) for keys, r in zip(suffix_keys(streams), rare)]
-            texts = [text_without(*page) for page in zip(streams, batch.column("__places").to_pylist(), starts)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], pa.array(texts, type=pa.string())], names=[*names, "text"])
-
-    return read.select(*[F.col(f"`{c}`") for c in names], "__places", "__stream", "__rare").mapInArrow(left, ", ".join([*schema, "text string"]))
+            out = []
+            for page, lead, trail in zip(texts_of(batch, "__html"), batch.column("lead").to_pylist(), batch.column("trail").to_pylist()):
+                blocks, _ = page_blocks(page)
+                out.append("\n\n".join(blocks[lead or 0 : len(blocks) - (trail or 0)]).encode(errors="replace"))
+            text = pa.array(out, type=pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], text], names=[*names, "text"])
+
+    cut = narrow.join(broadcast_if_small(edges), "__row", "left").select(*[F.col(f"`{c}`") for c in names], "__html", "lead", "trail")
+    return cut.mapInArrow(texts, ", ".join([*schema, "text string"]))
