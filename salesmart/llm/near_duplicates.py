@@ -3,7 +3,9 @@
 Texts are compared by their runs of five words. A run weighs more the more often a text
 has it, and a ProbMinHash signature register agrees with the probability that two weighted
 texts share (their probability Jaccard). Candidates share all registers of a band; the
-exact resemblance of their distinct runs decides. Linked texts form classes.
+exact resemblance of their distinct runs decides. So a text that repeats runs has a second
+signature, in which all weigh the same: lines repeated in one text only don't hide a pair.
+Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.counting import find
 from salesmart.llm.rows import in_slices, with_columns, without_rows
 from salesmart.llm.words import blocks, mix, shingle_hashes, word_hashes
+from salesmart.operators.broadcast import BROADCAST_ROW_LIMIT
 from salesmart.workspace import checkpointed
 
 SHINGLE_WORDS = 5
@@ -85,8 +88,9 @@ def sketches(texts: Sequence[bytes]) -> dict[str, Sequence]:
             shingles, n = np.unique(shingle_hashes(words[a:b], SHINGLE_WORDS), return_counts=True)
             runs.append(np.unique((shingles >> np.uint64(32)).astype(np.uint32)).tobytes())
             content.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            signature = prob_min_hash(shingles, np.log2(1.0 + n), BANDS * BAND_REGISTERS)
-            keys.append(band_keys(signature).view(np.int64) if len(shingles) else [])
+            weights = [np.log2(1.0 + n)] + [np.ones(len(n))] * bool((n > 1).any())
+            signatures = [prob_min_hash(shingles, w, BANDS * BAND_REGISTERS) for w in weights]
+            keys.append(np.unique(np.concatenate([band_keys(s) for s in signatures])).view(np.int64) if len(shingles) else [])
     return {"runs": runs, "content": content, "keys": keys}
 
 
@@ -137,7 +141,13 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def links(pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose texts resemble each other, from (row, runs) rows."""
+    """Those of the stored pairs (a, b) whose texts resemble each other, from (row, runs) rows.
+
+    If the pairs hold few texts, only the runs of these are shuffled.
+    """
+    texts = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    if texts.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        runs = runs.join(F.broadcast(texts), "row", "left_semi")
     wide = (
         pairs.join(runs.select(F.col("row").alias("a"), F.col("runs").alias("runs_a")), "a")
         .join(runs.select(F.col("row").alias("b"), F.col("runs").alias("runs_b")), "b")
@@ -153,13 +163,15 @@ def links(pairs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def further_candidates(keyed: DataFrame, attempt: int) -> DataFrame:
-    """Pairs (a, b) of nodes from different classes, from (node, root, key) rows: each node with two others drawn for each of its keys."""
-    draw = F.xxhash64("key", "node", F.lit(attempt))
-    node = F.struct("node", "root")
-    drawn = keyed.groupBy("key").agg(F.array(F.min_by(node, draw), F.max_by(node, draw)).alias("drawn"))
-    others = F.filter("drawn", lambda other: other["root"] != F.col("root"))
-    pairs = keyed.join(drawn, "key").select("node", F.explode(others).alias("other"))
-    return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+    """At most one pair (a, b) for each node of (node, root, key) rows, with a node of another class.
+
+    Each attempt puts the nodes in a new order. The first one under each key stands for it, and a
+    node is paired with the one that stands for most of its keys, which is likely to be alike.
+    """
+    first = keyed.groupBy("key").agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(attempt))).alias("first"))
+    met = keyed.join(first, "key").where("first.root != root").groupBy("node", F.col("first.node").alias("other")).agg(F.count("*").alias("n"))
+    pairs = met.groupBy("node").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
+    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def common_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -179,8 +191,10 @@ def common_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def remaining_candidates(runs: DataFrame) -> DataFrame:
     """All pairs (a, b) of different classes that can resemble each other, from (node, root, runs) rows.
 
-    With the runs of each text in one order, the same for all, two texts that share 0.8 of
-    their runs also share one of the first 0.2 of each. The rarest come first, so few texts meet.
+    With the runs of each text in one order, the same for all, two texts with a resemblance of
+    0.8 share one of the first 0.2 of the larger and of the first 0.11 of the smaller, of which at
+    least 0.89 must be shared. The rarest come first, so texts of one template don't meet
+    unless they are alike.
     """
     common = runs.sparkSession.sparkContext.broadcast(common_runs(runs))
 
@@ -196,26 +210,32 @@ def remaining_candidates(runs: DataFrame) -> DataFrame:
                 firsts.append(own[np.lexsort((own, n))][: len(own) - int(MIN_RESEMBLANCE * len(own)) + 1])
                 sizes.append(len(own))
             lengths = [len(f) for f in firsts]
+            # How many of them count where the text is the smaller one.
+            fewer = [n - int(np.ceil(2 * MIN_RESEMBLANCE / (1 + MIN_RESEMBLANCE) * n - 1e-6)) + 1 for n in sizes]
             place = np.concatenate([np.arange(n) for n in lengths])
-            columns = [place, *(np.repeat(values, lengths) for values in (batch.column("node").to_numpy(), batch.column("root").to_numpy(), np.array(sizes)))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).astype(np.int64)), *map(pa.array, columns)], names=["run", "place", "node", "root", "size"])
+            of_text = (batch.column("node").to_numpy(), batch.column("root").to_numpy(), np.array(sizes))
+            columns = [place, *(np.repeat(values, lengths) for values in of_text), place < np.repeat(fewer, lengths)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(firsts).astype(np.int64)), *map(pa.array, columns)], names=["run", "place", "node", "root", "size", "early"]
+            )
 
-    firsts = checkpointed(runs.mapInArrow(first_runs, "run long, place long, node long, root long, size long"))
+    firsts = checkpointed(runs.mapInArrow(first_runs, "run long, place long, node long, root long, size long, early boolean"))
     firsts = checkpointed(firsts.join(firsts.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"), "run", "left_semi"))
-    a, b = firsts.alias("a"), firsts.alias("b")
+    a, b = firsts.where("early").alias("a"), firsts.alias("b")
+    smaller = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
     # If this is the first run that the two share, they share at most the rest of the shorter one.
     most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     enough = most >= MIN_RESEMBLANCE * (F.col("a.size") + F.col("b.size") - most) - 1e-6
-    met = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & enough)
-    return met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    met = a.join(b, (F.col("a.run") == F.col("b.run")) & smaller & (F.col("a.root") != F.col("b.root")) & enough)
+    return met.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
     """(node, root) for the linked ones of the nodes (node, keys).
 
     In a large group, two texts may be like each other but like neither end of their
-    buckets. So buckets that still hold several classes are searched again with other texts
-    in the place of the ends, until that finds no more links. Texts in buckets of four or
+    buckets. So buckets that still hold several classes are searched again, each text with
+    another one that shares most of its buckets, until that finds no more links. Texts in buckets of four or
     more that hold several classes even then are searched for all links that are left.
     """
     shared = checkpointed(shared_keys(nodes.select("node", F.explode("keys").alias("key"))))
@@ -225,7 +245,7 @@ def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
     open_keys = checkpointed(rooted.join(several, "key", "left_semi").select("node", "key"))
     while True:
         keyed = open_keys.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "key")
-        found = checkpointed(links(further_candidates(keyed, attempt), runs))
+        found = checkpointed(links(checkpointed(further_candidates(keyed, attempt)), runs))
         if found.isEmpty():
             break
         known = classes.select(F.col("node").alias("a"), F.col("root").alias("b"))
@@ -234,7 +254,7 @@ def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
     crowded = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 3 and low < high")
     left = keyed.join(crowded, "key", "left_semi").select("node", "root").distinct()
     left = checkpointed(left.join(runs.withColumnRenamed("row", "node"), "node"))
-    found = checkpointed(links(remaining_candidates(left), runs))
+    found = checkpointed(links(checkpointed(remaining_candidates(left)), runs))
     if found.isEmpty():
         return classes
     known = classes.select(F.col("node").alias("a"), F.col("root").alias("b"))

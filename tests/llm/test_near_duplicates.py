@@ -85,6 +85,17 @@ def test_a_crowded_bucket_is_searched_to_the_end(spark):
     assert {(r["node"], r["root"]) for r in classes_of(nodes, texts).collect()} == {(250, 120)}
 
 
+def test_repeated_lines_do_not_hide_a_pair(spark):
+    """Made-up pairs of texts with a resemblance of about 0.97, one of which repeats a line 200 times."""
+    rng = random.Random(5)
+    texts = []
+    for _ in range(100):
+        body, line = words(rng, 400, 10**6), words(rng, 8, 10**6)
+        texts += [f"{body} {line}", f"{body} " + f"{line} " * 200]
+    rows = near_duplicates(documents(spark, texts).coalesce(1)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 for i in range(200)}
+
+
 def test_registers_agree_with_the_probability_jaccard():
     rng = np.random.default_rng(1)
     elements = rng.integers(0, 2**63, 300).astype(np.uint64)
