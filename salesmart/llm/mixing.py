@@ -4,6 +4,8 @@ Each document is due a number of copies, its source's target over its source's s
 up in a fixed order within the source and started at one random offset, these numbers cross
 a whole number now and then; each crossing takes the whole document once. Documents are summed up
 by size, so what a source gives differs from its target by little more than its longest document.
+For a source of few documents that can be much, so each source uses the one of several offsets
+whose documents come closest to its target.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ MOST_COPIES = 2.0
 # A source is summed up in slices, side by side; documents go to a slice by the hash of their id.
 SLICES = 64
 
+# Offsets tried for each source, evenly spaced from a random one on.
+OFFSETS = 32
+
 
 def n_words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; none for null."""
@@ -80,14 +85,26 @@ def mix_sources(
     targets = source_targets(sizes, weights, total_share, most_copies)
     known = starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
     known = known.select(F.col("s.source").alias("of"), F.col("cell").alias("in"), "before", "source_size", "target")
-    placed = sized.join(known, F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("in")))
     in_cell = Window.partitionBy("source", "cell").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
     copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    end = F.col("before") + F.sum("filled").over(in_cell)
-    crossed = lambda at: F.floor(at * copies + offset)
-    taken = (crossed(F.col("end")) - crossed(F.col("end") - F.col("filled"))) * F.col("size")
-    return placed.withColumn("end", end).select("row.*", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+    def placed(rows: DataFrame, cells: DataFrame) -> DataFrame:
+        """Rows with the copies due before each and with it, in the order of their source."""
+        at = rows.join(cells, F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("in")))
+        at = at.withColumn("end", F.col("before") + F.sum("filled").over(in_cell))
+        return at.withColumns({"due": F.col("end") * copies, "due_before": (F.col("end") - F.col("filled")) * copies})
+
+    def taken(offset: Column | float) -> Column:
+        return (F.floor(F.col("due") + offset) - F.floor(F.col("due_before") + offset)) * F.col("size")
+
+    first = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+    tried = placed(sized.drop("row"), known).withColumn("first", first)
+    sums = F.array(*[F.sum(taken(F.col("first") + i / OFFSETS)) for i in range(OFFSETS)])
+    tried = tried.groupBy("source").agg(sums.alias("sums"), F.first("target").alias("goal"))
+    misses = F.transform("sums", lambda total: F.abs(total - F.col("goal")))
+    chosen = tried.select(F.col("source").alias("by"), ((F.array_position(misses, F.array_min(misses)) - 1) / OFFSETS).alias("step"))
+    rows = placed(sized, known.join(chosen, F.col("of").eqNullSafe(F.col("by"))))
+    return rows.select("row.*", "size", "source_size", "target", taken(first + F.col("step")).cast("long").alias("taken"))
 
 
 def mixed(docs: DataFrame, id_column: str = "doc_id", column: str = "text", source: str = "source", n_chars: str = "n_chars") -> DataFrame:
