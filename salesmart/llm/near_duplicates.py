@@ -162,18 +162,6 @@ def links(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     return wide.mapInArrow(alike, "a long, b long")
 
 
-def further_candidates(keyed: DataFrame, attempt: int) -> DataFrame:
-    """At most one pair (a, b) for each node of (node, root, key) rows, with a node of another class.
-
-    Each attempt puts the nodes in a new order. The first one under each key stands for it, and a
-    node is paired with the one that stands for most of its keys, which is likely to be alike.
-    """
-    first = keyed.groupBy("key").agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(attempt))).alias("first"))
-    met = keyed.join(first, "key").where("first.root != root").groupBy("node", F.col("first.node").alias("other")).agg(F.count("*").alias("n"))
-    pairs = met.groupBy("node").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
-    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-
-
 def common_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Word runs that many texts of (node, root, runs) rows have, sorted, and about how many do."""
 
@@ -234,22 +222,12 @@ def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
     """(node, root) for the linked ones of the nodes (node, keys).
 
     In a large group, two texts may be like each other but like neither end of their
-    buckets. So buckets that still hold several classes are searched again, each text with
-    another one that shares most of its buckets, until that finds no more links. Texts in buckets of four or
-    more that hold several classes even then are searched for all links that are left.
+    buckets. So texts in buckets of four or more that still hold several classes are searched for
+    all links that are left.
     """
     shared = checkpointed(shared_keys(nodes.select("node", F.explode("keys").alias("key"))))
-    classes, attempt = components(links(checkpointed(candidates(shared)), runs)), 0
-    rooted = shared.select("node", "key").join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "key")
-    several = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_keys = checkpointed(rooted.join(several, "key", "left_semi").select("node", "key"))
-    while True:
-        keyed = open_keys.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "key")
-        found = checkpointed(links(checkpointed(further_candidates(keyed, attempt)), runs))
-        if found.isEmpty():
-            break
-        known = classes.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        classes, attempt = components(known.unionByName(found)), attempt + 1
+    classes = components(links(checkpointed(candidates(shared)), runs))
+    keyed = shared.select("node", "key").join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "key")
     # In a bucket of three, each text has met both others.
     crowded = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 3 and low < high")
     left = keyed.join(crowded, "key", "left_semi").select("node", "root").distinct()
