@@ -18,31 +18,48 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.rows import in_slices, texts_of
 
+# What may stand between a licence's name and its version.
+_V = r"(?: ?version| ?v)? ?"
+
 # Label, keyword, and the names under which a licence is cited.
 NAMES = (
-    ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e(?: version)? 2(?: 0)?|apache 2(?: 0)?"),
-    ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e(?: version)? 1 1"),
-    ("mit", "mit", r"mit(?: x11)?(?: licen[sc]e)?"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause)(?: licen[sc]e)?"),
-    ("bsd-3-clause", "bsd", r"(?:(?:new|modified|revised) bsd|bsd 3 clause)(?: licen[sc]e)?"),
-    ("bsd", "bsd", r"bsd licen[sc]e"),
+    ("apache-2.0", "apache", rf"apache (?:software )?licen[sc]e{_V}2(?: 0)?|apache{_V}2(?: 0)?|asl{_V}2 0"),
+    ("apache-1.1", "apache", rf"apache (?:software )?licen[sc]e{_V}1 1"),
+    ("mit", "mit", r"mit(?: x11| expat)? licen[sc]e"),
+    ("bsd-2-clause", "bsd", r"(?:simplified bsd|freebsd|(?:bsd )?2 clause(?: bsd)?)(?: licen[sc]e)"),
+    ("bsd-3-clause", "bsd", r"(?:(?:new|modified|revised) bsd|(?:bsd )?3 clause(?: bsd)?)(?: licen[sc]e)"),
+    ("bsd-4-clause", "bsd", r"(?:original bsd|(?:bsd )?4 clause(?: bsd)?)(?: licen[sc]e)"),
+    ("bsd-2-clause", "bsd", r"bsd 2 clause|2 clause bsd"),
+    ("bsd-3-clause", "bsd", r"bsd 3 clause|3 clause bsd"),
+    ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
     ("isc", "isc", r"isc licen[sc]e"),
-    ("gpl-2.0", "general", r"gnu general public licen[sc]e (?:version |v)2(?: 0)?"),
-    ("gpl-3.0", "general", r"gnu general public licen[sc]e (?:version |v)3(?: 0)?"),
+    ("gpl-2.0", "general", rf"(?:gnu )?general public licen[sc]e{_V}2(?: 0)?"),
+    ("gpl-3.0", "general", rf"(?:gnu )?general public licen[sc]e{_V}3(?: 0)?"),
     ("gpl", "general", r"(?:gnu )?general public licen[sc]e"),
-    ("gpl-2.0", "gpl", r"gpl ?v?2(?: 0)?"),
-    ("gpl-3.0", "gpl", r"gpl ?v?3(?: 0)?"),
-    ("lgpl-2.1", "lesser", r"gnu lesser general public licen[sc]e (?:version |v)2 1"),
-    ("lgpl-3.0", "lesser", r"gnu lesser general public licen[sc]e (?:version |v)3(?: 0)?"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e"),
-    ("agpl-3.0", "affero", r"gnu affero general public licen[sc]e(?: (?:version |v)3(?: 0)?)?"),
-    ("gfdl", "documentation", r"gnu free documentation licen[sc]e"),
-    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e(?: version| v)? 1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?:(?: version| v)? 2(?: 0)?)?"),
-    ("epl-1.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? 1(?: 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e(?:(?: version| v)? 2(?: 0)?)?"),
-    ("cddl-1.0", "development", r"common development and distribution licen[sc]e"),
-    ("cpl-1.0", "common", r"common public licen[sc]e"),
+    ("gpl-2.0", "gpl", rf"(?:gnu )?gpl{_V}2(?: 0)?"),
+    ("gpl-3.0", "gpl", rf"(?:gnu )?gpl{_V}3(?: 0)?"),
+    ("gpl", "gpl", r"gnu gpl|gpl licen[sc]e"),
+    ("lgpl-2.1", "general", rf"(?:gnu )?lesser general public licen[sc]e{_V}2 1"),
+    ("lgpl-3.0", "general", rf"(?:gnu )?lesser general public licen[sc]e{_V}3(?: 0)?"),
+    ("lgpl-2.0", "general", rf"(?:gnu )?library general public licen[sc]e(?:{_V}2(?: 0)?)?"),
+    ("lgpl", "general", r"(?:gnu )?lesser general public licen[sc]e"),
+    ("lgpl-2.1", "lgpl", rf"(?:gnu )?lgpl{_V}2 1"),
+    ("lgpl-3.0", "lgpl", rf"(?:gnu )?lgpl{_V}3(?: 0)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public licen[sc]e(?:{_V}3(?: 0)?)?"),
+    ("agpl-3.0", "agpl", rf"(?:gnu )?agpl(?:{_V}3(?: 0)?)?"),
+    ("gfdl", "documentation", rf"(?:gnu )?free documentation licen[sc]e(?:{_V}1 [123])?"),
+    ("mpl-1.1", "mozilla", rf"mozilla public licen[sc]e{_V}1 1"),
+    ("mpl-2.0", "mozilla", rf"mozilla public licen[sc]e(?:{_V}2(?: 0)?)?"),
+    ("mpl-1.1", "mpl", rf"mpl{_V}1 1"),
+    ("mpl-2.0", "mpl", rf"mpl{_V}2(?: 0)?"),
+    ("epl-1.0", "eclipse", rf"eclipse public licen[sc]e{_V}1(?: 0)?"),
+    ("epl-2.0", "eclipse", rf"eclipse public licen[sc]e(?:{_V}2(?: 0)?)?"),
+    ("epl-1.0", "epl", rf"epl{_V}1 0"),
+    ("epl-2.0", "epl", rf"epl{_V}2(?: 0)?"),
+    ("cddl-1.0", "distribution", rf"common development and distribution licen[sc]e(?:{_V}1 [01])?"),
+    ("cddl-1.0", "cddl", rf"cddl(?:{_V}1 [01])?"),
+    ("cpl-1.0", "common", rf"common public licen[sc]e(?:{_V}1 0)?"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("cc-by-4.0", "cc", r"cc by 4 0"),
     ("cc-by-3.0", "cc", r"cc by 3 0"),
@@ -51,55 +68,129 @@ NAMES = (
     ("cc-by-nd", "cc", r"cc by nd(?: [234] [05])?"),
     ("cc-by-nc-sa", "cc", r"cc by nc sa(?: [234] [05])?"),
     ("cc-by-nc-nd", "cc", r"cc by nc nd(?: [234] [05])?"),
-    ("cc-by", "commons", r"creative commons attribution(?: [234] [05])?(?: international)?(?: licen[sc]e)?"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution sharealike(?: [234] [05])?(?: international)?(?: licen[sc]e)?"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial(?: [234] [05])?(?: international)?(?: licen[sc]e)?"),
+    ("cc-by", "commons", r"creative commons attribution(?: [234] [05])?(?: international| unported)?(?: licen[sc]e)?"),
+    ("cc-by-sa", "commons", r"creative commons attribution share ?alike(?: [234] [05])?(?: international| unported)?(?: licen[sc]e)?"),
+    ("cc-by-nc", "commons", r"creative commons attribution non ?commercial(?: [234] [05])?(?: international| unported)?(?: licen[sc]e)?"),
+    ("cc-by-nd", "commons", r"creative commons attribution no ?deriv(?:ative)?s(?: [234] [05])?(?: international| unported)?(?: licen[sc]e)?"),
+    ("cc-by-nc-sa", "commons", r"creative commons attribution non ?commercial share ?alike(?: [234] [05])?(?: international| unported)?(?: licen[sc]e)?"),
+    ("cc-by-nc-nd", "commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [234] [05])?(?: international| unported)?(?: licen[sc]e)?"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
-    ("artistic-2.0", "artistic", r"artistic licen[sc]e(?: 2(?: 0)?)?"),
-    ("bsl-1.0", "boost", r"boost software licen[sc]e(?:(?: version)? 1 0)?"),
-    ("ofl-1.1", "font", r"(?:sil )?open font licen[sc]e(?:(?: version)? 1 1)?"),
-    ("psf", "python", r"python software foundation licen[sc]e|python licen[sc]e"),
+    ("artistic-1.0", "artistic", rf"artistic licen[sc]e{_V}1(?: 0)?"),
+    ("artistic-2.0", "artistic", rf"artistic licen[sc]e(?:{_V}2(?: 0)?)?"),
+    ("bsl-1.0", "boost", rf"boost software licen[sc]e(?:{_V}1 0)?"),
+    ("ofl-1.1", "font", rf"(?:sil )?open font licen[sc]e(?:{_V}1 1)?"),
+    ("psf-2.0", "python", r"python software foundation licen[sc]e|python licen[sc]e"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
-    ("php-3.01", "php", r"php licen[sc]e"),
+    ("php-3.01", "php", rf"php licen[sc]e(?:{_V}3 01)?"),
     ("ruby", "ruby", r"ruby licen[sc]e"),
-    ("eupl", "union", r"european union public licen[sc]e"),
+    ("eupl-1.2", "union", rf"european union public licen[sc]e(?:{_V}1 2)?"),
     ("ms-pl", "microsoft", r"microsoft public licen[sc]e"),
     ("ms-rl", "reciprocal", r"microsoft reciprocal licen[sc]e"),
     ("ncsa", "illinois", r"university of illinois (?:ncsa )?open source licen[sc]e"),
-    ("afl-3.0", "academic", r"academic free licen[sc]e"),
-    ("osl-3.0", "open", r"open software licen[sc]e"),
-    ("odbl", "database", r"open (?:data commons open )?database licen[sc]e|odbl"),
+    ("afl-3.0", "academic", rf"academic free licen[sc]e(?:{_V}3 0)?"),
+    ("osl-3.0", "open", rf"open software licen[sc]e(?:{_V}3 0)?"),
+    ("odbl-1.0", "database", r"open (?:data commons open )?database licen[sc]e"),
     ("sspl-1.0", "server", r"server side public licen[sc]e"),
-    ("busl-1.1", "business", r"business source licen[sc]e"),
-    ("elastic-2.0", "elastic", r"elastic licen[sc]e"),
+    ("busl-1.1", "business", rf"business source licen[sc]e(?:{_V}1 1)?"),
+    ("elastic-2.0", "elastic", rf"elastic licen[sc]e(?:{_V}2(?: 0)?)?"),
     ("openssl", "openssl", r"openssl licen[sc]e"),
     ("vim", "vim", r"vim licen[sc]e"),
     ("beerware", "beer", r"beer ?ware licen[sc]e"),
     ("public-domain", "public", r"public domain"),
 )
 
+# Names that are common words or mean other things too, so they count only with what is said around them.
+SHORT_NAMES = (
+    ("mit", "mit", r"mit(?: x11| expat)?"),
+    ("bsd", "bsd", r"bsd"),
+    ("isc", "isc", r"isc"),
+    ("gpl", "gpl", r"gpl"),
+    ("mpl-2.0", "mpl", r"mpl"),
+    ("epl-2.0", "epl", r"epl"),
+    ("zlib", "zlib", r"zlib(?: libpng)?"),
+    ("odbl-1.0", "odbl", r"odbl"),
+    ("ofl-1.1", "ofl", r"(?:sil )?ofl(?: 1 1)?"),
+)
+
 # What is said around a name, its priority and how sure it makes a detection; {} is the name.
 FORMS = (
-    (r"spdx licen[sc]e identifier (?:{})", 3, 1.0),
-    (r"(?:licen[sc]ed|released|distributed|published|available|provided|shared|made available) under (?:the )?(?:terms of )?(?:the )?(?:{})", 2, 0.95),
+    (r"(?:licen[sc]ed|released|distributed|published|available|provided|shared|made available) under (?:the |an? )?(?:terms of )?(?:the |an? )?(?:{})", 2, 0.95),
     (r"(?:subject to|governed by|covered by|in accordance with|terms of|dedicated to|placed in) (?:the )?(?:{})", 2, 0.9),
-    (r"(?:{})", 1, 0.6),
+    (r"licen[sc]e (?:{})|(?:{}) licen[sc]ed", 2, 0.9),
 )
+# The priority and score of a name with nothing around it.
+ALONE = (1, 0.6)
 
-# Sentences of the licences themselves: label, keyword, pattern.
+# Identifiers of the SPDX licence list, as they stand after `SPDX-License-Identifier:`.
+SPDX_IDS = """
+    0BSD AAL AFL-2.1 AFL-3.0 AGPL-1.0 AGPL-3.0 Apache-1.0 Apache-1.1 Apache-2.0 APSL-2.0 Artistic-1.0 Artistic-2.0
+    Beerware BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent BSD-3-Clause BSD-3-Clause-Clear BSD-4-Clause BSL-1.0 BUSL-1.1
+    bzip2-1.0.6 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-SA-3.0
+    CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CDDL-1.1 CDLA-Permissive-2.0 CECILL-2.1 CECILL-B CECILL-C CPL-1.0 curl ECL-2.0 EFL-2.0
+    Elastic-2.0 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 FTL GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 HPND ICU IJG Intel IPL-1.0
+    ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 Libpng libtiff LPL-1.02 LPPL-1.3c MIT MIT-0 MPL-1.0 MPL-1.1 MPL-2.0 MS-PL MS-RL
+    MulanPSL-2.0 NCSA NPL-1.1 ODbL-1.0 OFL-1.1 OLDAP-2.8 OpenSSL OSL-3.0 PDDL-1.0 PHP-3.01 PostgreSQL PSF-2.0
+    Python-2.0 QPL-1.0 Ruby SGI-B-2.0 Sleepycat SSPL-1.0 TCL Unicode-DFS-2016 Unlicense UPL-1.0 Vim W3C WTFPL X11 Xnet
+    Zend-2.0 Zlib ZPL-2.1
+""".split()
+
+_FREE = r"(?:this|the) (?:program|library|software|file|package) is free software you can redistribute it and or modify it"
+_FSF = r"as published by the free software foundation (?:either )?version"
+
+# Sentences of the licences themselves and of their usual notices: label, keyword, pattern.
 CLAUSES = (
     ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "substantial", r"(?:this|the above) (?:copyright|permission) notice (?:and this permission notice )?shall be included in all copies or substantial portions"),
+    ("bsl-1.0", "hereby", r"permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "redistributions", r"redistributions (?:of source code must retain|in binary form must reproduce) the above copyright notice"),
+    ("bsd-3-clause", "endorse", r"neither the names? of [^ ]+(?: [^ ]+){0,12} may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software must display"),
     ("isc", "permission", r"permission to use copy modify and(?: or)? distribute this software for any purpose"),
-    ("gpl", "redistribute", r"(?:this program|it) is free software you can redistribute it and or modify it"),
+    ("hpnd", "permission", r"permission to use copy modify and distribute this software and its documentation for any purpose and without fee"),
+    ("postgresql", "permission", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("gpl-2.0", "foundation", rf"(?:{_FREE} under the terms of the )?gnu general public licen[sc]e {_FSF} 2"),
+    ("gpl-3.0", "foundation", rf"(?:{_FREE} under the terms of the )?gnu general public licen[sc]e {_FSF} 3"),
+    ("lgpl-2.1", "foundation", rf"(?:{_FREE} under the terms of the )?gnu lesser general public licen[sc]e {_FSF} 2 1"),
+    ("lgpl-3.0", "foundation", rf"(?:{_FREE} under the terms of the )?gnu lesser general public licen[sc]e {_FSF} 3"),
+    ("agpl-3.0", "foundation", rf"(?:{_FREE} under the terms of the )?gnu affero general public licen[sc]e {_FSF} 3"),
+    ("gpl", "redistribute", rf"{_FREE}|it is free software you can redistribute it and or modify it"),
+    ("gfdl", "documentation", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation licen[sc]e"),
     ("apache-2.0", "compliance", r"you may not use this file except in compliance with the licen[sc]e"),
-    ("mpl-2.0", "source", r"this source code form is subject to the terms of the mozilla public licen[sc]e"),
+    ("apache-2.0", "contributor", r"licensed to the apache software foundation asf under one or more contributor license agreements"),
+    ("apache-2.0", "apache", r"apache org licenses license 2 0"),
+    ("mpl-2.0", "source", r"this source code form is subject to the terms of the mozilla public licen[sc]e(?: v 2 0)?"),
+    ("mpl-2.0", "mpl", r"if a copy of the mpl was not distributed with this file"),
+    ("mpl-1.1", "mozilla", r"the contents of this file are subject to the mozilla public licen[sc]e version 1 1"),
+    ("cddl-1.0", "development", r"the contents of this file are subject to the terms of the common development and distribution licen[sc]e"),
+    ("epl-1.0", "eclipse", r"the accompanying materials are made available under the terms of the eclipse public licen[sc]e v(?:ersion)? ?1 0"),
+    ("epl-2.0", "eclipse", r"the accompanying materials are made available under the terms of the eclipse public licen[sc]e(?: v(?:ersion)?)? ?2 0"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone", r"anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "fuck", r"do what the fuck you want to(?: public license)?"),
+    ("beerware", "beer", r"if we meet some day and you think this stuff is worth it you can buy me a beer"),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project"),
+    ("ofl-1.1", "font", r"this font software is licensed under the sil open font licen[sc]e version 1 1"),
+    ("artistic-1.0", "package", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("cc0-1.0", "waived", r"has waived all copyright and related or neighbou?ring rights"),
+    ("cc0-1.0", "creativecommons", r"creativecommons org publicdomain zero 1 0"),
+    ("cc-by-3.0", "creativecommons", r"creativecommons org licenses by 3 0"),
+    ("cc-by-4.0", "creativecommons", r"creativecommons org licenses by 4 0"),
+    ("cc-by-sa", "creativecommons", r"creativecommons org licenses by sa [234] [05]"),
+    ("cc-by-nc", "creativecommons", r"creativecommons org licenses by nc [234] [05]"),
+    ("cc-by-nd", "creativecommons", r"creativecommons org licenses by nd [234] [05]"),
+    ("cc-by-nc-sa", "creativecommons", r"creativecommons org licenses by nc sa [234] [05]"),
+    ("cc-by-nc-nd", "creativecommons", r"creativecommons org licenses by nc nd [234] [05]"),
     ("proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)"),
     ("proprietary", "unauthorized", r"unauthorized (?:copying|reproduction|use|distribution)[a-z ]{0,80} is (?:strictly )?prohibited"),
     ("reserved", "reserved", r"all rights(?: are)? reserved"),
+    ("reserved", "reservados", r"todos los derechos reservados"),
+    ("reserved", "vorbehalten", r"alle rechte vorbehalten"),
+    ("reserved", "droits", r"tous droits réservés"),
     ("reserved", "reproduced", r"no part of this (?:publication|book|work|document) may be reproduced"),
 )
 
@@ -119,14 +210,17 @@ class Rule(NamedTuple):
 
 
 def _rules() -> list[Rule]:
-    whole = lambda pattern: re.compile(rf"(?<= )(?:{pattern})(?= )".encode())
-    rules = [
-        Rule(label, keyword.encode(), whole(form.format(name)), priority, score)
-        for form, priority, score in FORMS
-        for label, keyword, name in NAMES
-        if (label, priority) != ("mit", 1)  # `mit` alone is a common word
+    def rule(label: str, keyword: str, pattern: str, priority: int, score: float) -> Rule:
+        return Rule(label, keyword.encode(), re.compile(rf"(?<= )(?:{pattern})(?= )".encode()), priority, score)
+
+    spdx = [
+        rule(name.lower(), "spdx", f"spdx license identifier {re.sub('[-.]', ' ', name.lower())}(?: only| or later)?", 3, 1.0)
+        for name in SPDX_IDS
     ]
-    return [*rules, *(Rule(label, keyword.encode(), whole(clause), 3, 1.0) for label, keyword, clause in CLAUSES)]
+    clauses = [rule(*clause, 3, 1.0) for clause in CLAUSES]
+    said = [rule(label, keyword, form.replace("{}", name), *rest) for form, *rest in FORMS for label, keyword, name in NAMES + SHORT_NAMES]
+    alone = [rule(label, keyword, name, *ALONE) for label, keyword, name in NAMES]
+    return [*spdx, *clauses, *said, *alone]
 
 
 RULES = _rules()

@@ -3,7 +3,7 @@
 import random
 import re
 
-from salesmart.llm.licenses import PHRASES, detect, normalized, outermost, phrase_places, scan_licenses, Detection
+from salesmart.llm.licenses import PHRASES, SPDX_IDS, detect, normalized, outermost, phrase_places, scan_licenses, Detection
 from tests.llm.conftest import documents
 
 
@@ -19,6 +19,43 @@ def test_rules_name_the_license():
     assert _labels("She studied at MIT and holds a public office") == set()
 
 
+def test_every_identifier_names_its_license():
+    for name in SPDX_IDS:
+        for written in (name, f"{name}-or-later"):
+            assert name.lower() in _labels(f"// SPDX-License-Identifier: {written}\n")
+
+
+# Sentences made up after the usual notices.
+NOTICES = {
+    "The MIT License": "mit",
+    "License: ISC": "isc",
+    "a BSD-licensed tool": "bsd",
+    "3-clause BSD license": "bsd-3-clause",
+    "GPL version 3": "gpl-3.0",
+    "GPLv2 or later": "gpl-2.0",
+    "released under the GPL": "gpl",
+    "LGPL v2.1": "lgpl-2.1",
+    "It is under the AGPLv3.": "agpl-3.0",
+    "distributed under the terms of the MPL": "mpl-2.0",
+    "Eclipse Public License - v 1.0": "epl-1.0",
+    "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+    "https://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd",
+    "Neither the name of the author nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+    "Altered source versions must be plainly marked as such": "zlib",
+    "Tous droits réservés": "reserved",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version 3 of the License": "gpl-3.0",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation; either version 2.1": "lgpl-2.1",
+}
+
+
+def test_notices_give_one_license_each():
+    for sentence, label in NOTICES.items():
+        assert _labels(sentence) == {label}, sentence
+    assert _labels("The ISC met, zlib was slow, and a general spoke in public on common development") == set()
+
+
 def test_inner_detections_of_no_higher_priority_go():
     wide, inner, strong = Detection("a", 0, 9, 2, 0.9), Detection("b", 3, 5, 1, 0.6), Detection("c", 4, 6, 3, 1.0)
     assert outermost([inner, strong, wide]) == [wide, strong]
