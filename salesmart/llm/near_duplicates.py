@@ -176,20 +176,20 @@ def common_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return common.column("run").to_numpy().astype(np.uint32), common.column("n").to_numpy()
 
 
-def remaining_candidates(runs: DataFrame) -> DataFrame:
-    """All pairs (a, b) of different classes that can resemble each other, from (node, root, runs) rows.
+def first_runs(runs: DataFrame) -> DataFrame:
+    """(run, place, node, size, early, own) for the first word runs of each text, from (node, runs) rows.
 
     With the runs of each text in one order, the same for all, two texts with a resemblance of
-    0.8 share one of the first 0.2 of the larger and of the first 0.11 of the smaller, of which at
-    least 0.89 must be shared. The rarest come first, so texts of one template don't meet
-    unless they are alike.
+    0.8 share one of the first 0.2 of the larger and of the first 0.11 of the smaller (early), of
+    which at least 0.89 must be shared. The rarest come first, so texts of one template don't meet
+    unless they are alike. `size` counts all runs of the text and `own` those that few others have.
     """
     common = runs.sparkSession.sparkContext.broadcast(common_runs(runs))
 
-    def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def firsts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n_texts = common.value
         for batch in in_slices(batches):
-            firsts, sizes = [], []
+            firsts, sizes, rare = [], [], []
             for text in batch.column("runs").to_pylist():
                 own = np.frombuffer(text, dtype=np.uint32)
                 at = find(known, own)
@@ -197,18 +197,22 @@ def remaining_candidates(runs: DataFrame) -> DataFrame:
                 n[at >= 0] = n_texts[at[at >= 0]]
                 firsts.append(own[np.lexsort((own, n))][: len(own) - int(MIN_RESEMBLANCE * len(own)) + 1])
                 sizes.append(len(own))
+                rare.append(int((at < 0).sum()))
             lengths = [len(f) for f in firsts]
             # How many of them count where the text is the smaller one.
             fewer = [n - int(np.ceil(2 * MIN_RESEMBLANCE / (1 + MIN_RESEMBLANCE) * n - 1e-6)) + 1 for n in sizes]
             place = np.concatenate([np.arange(n) for n in lengths])
-            of_text = (batch.column("node").to_numpy(), batch.column("root").to_numpy(), np.array(sizes))
-            columns = [place, *(np.repeat(values, lengths) for values in of_text), place < np.repeat(fewer, lengths)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(firsts).astype(np.int64)), *map(pa.array, columns)], names=["run", "place", "node", "root", "size", "early"]
-            )
-
-    firsts = checkpointed(runs.mapInArrow(first_runs, "run long, place long, node long, root long, size long, early boolean"))
-    firsts = checkpointed(firsts.join(firsts.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"), "run", "left_semi"))
+            node, size, own = (np.repeat(values, lengths) for values in (batch.column("node").to_numpy(), np.array(sizes), np.array(rare)))
+            columns = [np.concatenate(firsts).astype(np.int64), place, node, size, place < np.repeat(fewer, lengths), own]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["run", "place", "node", "size", "early", "own"])
+
+    return runs.mapInArrow(firsts_of, "run long, place long, node long, size long, early boolean, own long")
+
+
+def remaining_candidates(firsts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different classes that can resemble each other, from the first runs of texts and their roots."""
+    several = firsts.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    firsts = checkpointed(firsts.join(several, "run", "left_semi"))
     a, b = firsts.where("early").alias("a"), firsts.alias("b")
     smaller = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
     # If this is the first run that the two share, they share at most the rest of the shorter one.
@@ -218,25 +222,35 @@ def remaining_candidates(runs: DataFrame) -> DataFrame:
     return met.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
+def most_typical(firsts: DataFrame) -> DataFrame:
+    """(node): of each class the text with the smallest part of runs of its own, which is most like the others and their kin."""
+    return firsts.groupBy("root").agg(F.min_by("node", F.struct(F.col("own") / F.col("size"), "node")).alias("node")).select("node")
+
+
 def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
     """(node, root) for the linked ones of the nodes (node, keys).
 
     In a large group, two texts may be like each other but like neither end of their
     buckets. So texts in buckets of four or more that still hold several classes are searched for
-    all links that are left.
+    all links that are left: first among the most typical text of each class, which joins most
+    stragglers to a large class by one comparison, then among all texts of different classes.
     """
     shared = checkpointed(shared_keys(nodes.select("node", F.explode("keys").alias("key"))))
     classes = components(links(checkpointed(candidates(shared)), runs))
-    keyed = shared.select("node", "key").join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "key")
+    rooted = lambda rows: rows.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    keyed = rooted(shared.select("node", "key"))
     # In a bucket of three, each text has met both others.
     crowded = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 3 and low < high")
-    left = keyed.join(crowded, "key", "left_semi").select("node", "root").distinct()
-    left = checkpointed(left.join(runs.withColumnRenamed("row", "node"), "node"))
-    found = checkpointed(links(checkpointed(remaining_candidates(left)), runs))
-    if found.isEmpty():
-        return classes
-    known = classes.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return components(known.unionByName(found))
+    left = keyed.join(crowded, "key", "left_semi").select("node").distinct()
+    firsts = checkpointed(first_runs(checkpointed(left.join(runs.withColumnRenamed("row", "node"), "node"))))
+    for typical_only in (True, False):
+        searched = rooted(firsts)
+        if typical_only:
+            searched = searched.join(most_typical(searched), "node", "left_semi")
+        found = checkpointed(links(checkpointed(remaining_candidates(searched)), runs))
+        if not found.isEmpty():
+            classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
+    return classes
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
