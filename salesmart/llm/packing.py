@@ -2,8 +2,8 @@
 
 Sources are queues that are served in turn (deficit round-robin). In each round a source
 earns its share of a window's tokens and sends documents as long as its credit lasts; what
-is left over counts in the next round. As all documents are sent, shares are those of the
-whole corpus, and a document's round follows from the tokens queued before it. So windows
+is left over counts in the next round. Shares are given as weights, or else those of the whole
+corpus. All documents are sent, so a document's round follows from the tokens queued before it, and windows
 fill side by side, and credit carries over from one partition to the next. A window's
 documents are then cut into sequences.
 """
@@ -11,7 +11,7 @@ documents are then cut into sequences.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,7 @@ def tokenized(docs: DataFrame, tokenizer: str, id_column: str, column: str, sour
     return docs.sparkSession.read.schema(made.schema).parquet(folder)
 
 
-def rounds(queued: DataFrame, window_tokens: int) -> DataFrame:
+def rounds(queued: DataFrame, window_tokens: int, weights: Mapping[str, float] | None = None) -> DataFrame:
     """(row, window, offset): the window that each document falls in and its first token's place there.
 
     From (row, source, n) rows, queued in the order of `row`. Rows whose numbers differ only
@@ -62,8 +62,14 @@ def rounds(queued: DataFrame, window_tokens: int) -> DataFrame:
     sums = parts.groupBy("source", "part").agg(F.sum("n").alias("n"))
     before = F.sum("n").over(Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     starts = sums.select("source", "part", F.coalesce(before, F.lit(0)).alias("before"), F.sum("n").over(Window.partitionBy("source")).alias("of_source"))
-    total = F.broadcast(sums.agg(F.sum("n").alias("total")))  # one row
-    starts = starts.join(total).select(F.col("source").alias("of"), F.col("part").alias("in"), "before", (window_tokens * F.col("of_source") / F.col("total")).alias("quantum"))
+    weight, total = F.col("of_source"), sums.agg(F.sum("n").alias("total"))
+    if weights:
+        if min(weights.values()) <= 0:
+            raise ValueError("weights of sources must be positive")
+        named = F.create_map(*[F.lit(part) for name, value in weights.items() for part in (name, float(value))])
+        weight = F.coalesce(F.try_element_at(named, F.col("source")), F.lit(1.0))
+        total = sums.select("source").distinct().agg(F.sum(weight).alias("total"))
+    starts = starts.join(F.broadcast(total)).select(F.col("source").alias("of"), F.col("part").alias("in"), "before", (window_tokens * weight / F.col("total")).alias("quantum"))
     placed = parts.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in")))
     end = F.col("before") + F.sum("n").over(Window.partitionBy("source", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, 0))
     sent = placed.select("row", "source", "n", (F.ceil(end / F.col("quantum")) - 1).alias("window"))
@@ -73,7 +79,7 @@ def rounds(queued: DataFrame, window_tokens: int) -> DataFrame:
 
 def pack(
     docs: DataFrame, tokenizer: str, id_column: str = "doc_id", column: str = "text", source: str = "source",
-    sequence_tokens: int = SEQUENCE_TOKENS, window_tokens: int = WINDOW_TOKENS,
+    sequence_tokens: int = SEQUENCE_TOKENS, window_tokens: int = WINDOW_TOKENS, weights: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """The pieces of documents that fill sequences of at most 1024 tokens: its id, source, start, length, ids,
     ids_crc32, doc_tokens, window, sequence_id, offset.
@@ -83,9 +89,13 @@ def pack(
     0, which is all there is of an empty or null text. Only the last sequence of a window is
     shorter than the others. Rows without a source form one of their own; equal rows are
     packed each.
+
+    With `weights`, each window holds the sources in these proportions; a source that isn't named
+    weighs 1. Once a source has run out, its part of later windows stays empty: they are shorter,
+    and hold the others in proportion.
     """
     stored = tokenized(docs, tokenizer, id_column, column, source)
-    placed = stored.join(rounds(stored.select("row", "source", "n"), window_tokens), "row").select("id", "source", "n", "ids", "window", "place")
+    placed = stored.join(rounds(stored.select("row", "source", "n"), window_tokens, weights), "row").select("id", "source", "n", "ids", "window", "place")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from salesmart.llm.near_duplicates import classes_of, near_duplicates, prob_min_hash, without_near_duplicates
+from salesmart.llm.near_duplicates import classes_of, most_typical, near_duplicates, prob_min_hash, without_near_duplicates
 from tests.llm.conftest import documents, words
 
 
@@ -85,6 +85,11 @@ def test_a_crowded_bucket_is_searched_to_the_end(spark):
     assert {(r["node"], r["root"]) for r in classes_of(nodes, texts).collect()} == {(250, 120)}
 
 
+def test_the_most_typical_text_has_few_runs_of_its_own(spark):
+    firsts = spark.createDataFrame([(1, 10, 4, 100), (1, 11, 2, 100), (1, 12, 2, 40), (2, 20, 9, 10)], "root long, node long, own long, size long")
+    assert sorted(r["node"] for r in most_typical(firsts).collect()) == [11, 20]
+
+
 def test_repeated_lines_do_not_hide_a_pair(spark):
     """Made-up pairs of texts with a resemblance of about 0.97, one of which repeats a line 200 times."""
     rng = random.Random(5)

@@ -65,6 +65,24 @@ def test_windows_hold_every_source_in_its_share(spark):
         assert abs(window["big"] / window.total() - share) < 0.05
 
 
+def test_windows_hold_sources_in_given_proportions(spark):
+    rng = random.Random(3)
+    sources = ["big"] * 300 + ["small"] * 300 + [None] * 200
+    texts = {i: words(rng, 60) for i in range(len(sources))}
+    docs = documents(spark, list(texts.values()), sources).repartition(4)
+    pieces = pack(docs, TOKENIZER, window_tokens=20_000, weights={"big": 1, "small": 2}).collect()
+    _check(pieces, texts)
+    windows = defaultdict(Counter)
+    for p in pieces:
+        windows[p["window"]][p["source"]] += p["length"]
+    last = max(w for w, n in windows.items() if n["small"])
+    assert last >= 2
+    for window in range(last):
+        assert abs(windows[window]["small"] / windows[window].total() - 0.5) < 0.05
+        assert abs(windows[window]["big"] / windows[window].total() - 0.25) < 0.05
+    assert all(set(n) <= {"big", None} for w, n in windows.items() if w > last)
+
+
 def test_odd_rows(spark, odd_documents):
     pieces = pack(odd_documents, TOKENIZER).collect()
     whole = Counter((p["doc_id"], p["doc_tokens"]) for p in pieces if p["start"] == 0)
