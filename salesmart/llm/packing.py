@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.rows import in_slices, texts_of
-from salesmart.llm.tokens import word_tokenizer
+from salesmart.llm.rows import in_blocks, in_slices, texts_of
+from salesmart.llm.tokens import TEXT_BYTES, word_tokenizer
 from salesmart.workspace import new_folder
 
 SEQUENCE_TOKENS = 1024
@@ -40,7 +40,7 @@ def tokenized(docs: DataFrame, tokenizer: str, id_column: str, column: str, sour
     end = np.array([END_ID], dtype="<u4")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_blocks(batches, TEXT_BYTES):
             ids = [np.append(i, end) for i in word_tokenizer(tokenizer).encode(texts_of(batch))]
             lengths, packed = pa.array(map(len, ids), type=pa.int64()), pa.array((i.tobytes() for i in ids), type=pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], lengths, packed], names=["row", "id", "source", "n", "ids"])

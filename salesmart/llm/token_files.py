@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm import rans
-from salesmart.llm.rows import in_slices, texts_of
-from salesmart.llm.tokens import word_tokenizer
+from salesmart.llm.rows import in_blocks, in_slices, texts_of
+from salesmart.llm.tokens import TEXT_BYTES, word_tokenizer
 
 # A segment is closed once it has so many ids; a document is never divided between two.
 SEGMENT_IDS = 1 << 21
@@ -47,7 +47,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, id_column: str =
                 names=["shard", "segment", "ids", "lengths", "n_tokens", "tokens"],
             )
 
-        for batch in in_slices(batches):
+        for batch in in_blocks(batches, TEXT_BYTES):
             held += [np.append(i, end) for i in word_tokenizer(tokenizer).encode(texts_of(batch))]
             names.append(batch.column("id"))
             if sum(map(len, held)) >= SEGMENT_IDS:

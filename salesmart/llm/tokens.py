@@ -12,10 +12,15 @@ import os
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Distinct words remembered by a worker before it starts afresh; bounds its memory.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 2_000_000
+
+# Bytes of text to encode at once: a word is looked up once for all its places in them.
+TEXT_BYTES = 1 << 24
 
 
 class _Numbers(dict):
@@ -67,22 +72,37 @@ class WordTokenizer:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
+        if not texts:
+            return []
         if len(self._numbers) > MAX_WORDS:
             self._forget()
-        number = self._numbers.__getitem__
-        split = [t.split(" ") for t in texts]
-        found = [np.fromiter(map(number, words[1:]), dtype=np.int64, count=len(words) - 1) for words in split]
+        split = pc.split_pattern(pa.array(texts, type=pa.large_string()), " ")
+        bounds = split.offsets.to_numpy()
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        which = coded.indices.to_numpy()
+        # No space stands before the first word of a text.
+        begins = [words[i] for i in which[bounds[:-1]]]
+        later = np.ones(len(which), dtype=bool)
+        later[bounds[:-1]] = False
+        used = np.flatnonzero(np.bincount(which[later], minlength=len(words)))
+        numbers = np.zeros(len(words), dtype=np.int64)
+        numbers[used] = np.fromiter((self._numbers[words[i]] for i in used), dtype=np.int64, count=len(used))
         self._learn()
-        out = []
-        for text, words, numbers in zip(texts, split, found):
-            if self._whole[numbers].any() or words[0][-1:].isspace():
-                out.append(self.encode_whole(text))
-                continue
-            starts = self._ends[numbers]
-            lengths = self._ends[numbers + 1] - starts
-            at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-            out.append(np.concatenate([self.encode_whole(words[0]), self._ids[at]]) if words[0] else self._ids[at])
-        return out
+
+        lengths, whole = np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=bool)
+        lengths[used] = np.diff(self._ends)[numbers[used]]
+        whole[used] = self._whole[numbers[used]]
+        lengths = np.where(later, lengths[which], 0)
+        ends = np.cumsum(lengths)
+        ids = self._ids[np.arange(lengths.sum()) + np.repeat(self._ends[numbers[which]] - ends + lengths, lengths)]
+        text_ends = ends[bounds[1:] - 1]
+        merging = np.logical_or.reduceat(later & whole[which], bounds[:-1])
+        heads = self.tokenizer.encode_batch_fast(begins, add_special_tokens=False)
+        return [
+            self.encode_whole(text) if merges or word[-1:].isspace() else np.concatenate([np.array(head.ids, dtype=np.uint32), ids[start:end]])
+            for text, merges, word, head, start, end in zip(texts, merging, begins, heads, np.append(0, text_ends), text_ends)
+        ]
 
 
 _loaded: dict[str, WordTokenizer] = {}

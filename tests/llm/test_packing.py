@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,10 +15,15 @@ from tests.llm.conftest import documents, words
 TOKENIZER = "byte_bpe_50k.json"
 
 
-def _ids(text):
+@cache
+def _tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return tokenizer
+
+
+def _ids(text):
+    return [*_tokenizer().encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def _check(pieces, texts):
