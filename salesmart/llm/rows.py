@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +26,6 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> It
             yield batch.slice(start, rows)
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch], limit: int, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with texts of about `limit` bytes; a longer text is alone in its batch."""
-    for batch in batches:
-        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        start = size = 0
-        for i, length in enumerate(sizes.tolist()):
-            if i > start and size + length > limit:
-                yield batch.slice(start, i - start)
-                start, size = i, 0
-            size += length
-        if start < len(sizes):
-            yield batch.slice(start)
-
-
 def with_columns(
     docs: DataFrame, column: str, schema: str, compute: Callable[[Sequence[bytes]], dict[str, Sequence]], keep: Sequence[str]
 ) -> DataFrame:
