@@ -50,15 +50,24 @@ def count_runs(docs: DataFrame, longest: int, column: str = "text") -> DataFrame
     return each.groupBy("part.size", "part.run").agg(F.sum("n").alias("n"))
 
 
-def text_sums(texts: Sequence[bytes], size: int, value_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each text the sum of `value_of` over its runs of `size` bytes; the function gets each distinct run of a block once."""
-    out = [np.zeros(0)]
+def text_sums(
+    texts: Sequence[bytes], size: int, value_of: Callable[[np.ndarray], np.ndarray], is_far: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each text the sum of `value_of` over its runs of `size` bytes, and those of its runs for which `is_far` holds.
+
+    The functions get each distinct run of a block once.
+    """
+    out, far = [np.zeros(0)], []
     for start, end in blocks(texts):
         packed, starts = runs(texts[start:end], size)
         order = np.argsort(packed)
         ordered = packed[order]
         first = group_starts(ordered)
+        times = np.diff(np.append(first, len(packed)))
         values = np.empty(len(packed))
-        values[order] = np.repeat(value_of(ordered[first]), np.diff(np.append(first, len(packed))))
+        values[order] = np.repeat(value_of(ordered[first]), times)
         out.append(np.add.reduceat(values, starts))
-    return np.concatenate(out)
+        if is_far:
+            places = np.sort(order[np.repeat(is_far(ordered[first]), times)])
+            far += np.split(packed[places], np.searchsorted(places, starts[1:]))
+    return np.concatenate(out), far

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import kneser_ney
+from salesmart.llm.byte_ngrams import KEPT_SHARE
 from salesmart.llm.rows import with_columns, without_rows
 from salesmart.llm.words import ASCII_SPACE, blocks, shingle_hashes, word_hashes
 from salesmart.workspace import checkpointed
@@ -69,25 +70,35 @@ def text_counts(texts: Sequence[bytes]) -> dict[str, Sequence]:
     }
 
 
-def assess(docs: DataFrame, keep: Sequence[str] = ("doc_id",), column: str = "text", language: str = "lang") -> DataFrame:
+def assess(
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), column: str = "text", language: str = "lang",
+    held_share: float = KEPT_SHARE,
+) -> DataFrame:
     """The columns `keep` of `docs`, then n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, perplexity, kept.
 
     Words are runs of characters other than ASCII white space. base_failed: fewer than 20
     words, or over 30% of them in repeated runs. perplexity is for each byte. kept: not
     base_failed, and within the band of the row's language; rows without a language have a
     band of their own. A null text is empty and fails; a new column replaces a kept one of
-    its name. An empty table gives an empty one.
+    its name. An empty table gives an empty one. `held_share` moves work between tasks and a
+    join, and changes no result (see `kneser_ney.train`).
     """
     context = docs.sparkSession.sparkContext
     text = F.col(f"`{column}`")
     plain = F.length(F.translate(text, _SYMBOLS.decode(), "")) >= (1 - MAX_SYMBOL_SHARE) * F.length(text)
-    model = context.broadcast(kneser_ney.train(docs.where(plain), column))
+    trained, gains = kneser_ney.train(docs.where(plain), column, held_share)
+    model = context.broadcast(trained)
 
     def compute(texts: Sequence[bytes]) -> dict[str, Sequence]:
-        return text_counts(texts) | {"__usual": model.value.log10_per_byte(texts)}
-
-    marked = docs.withColumn("__language", F.col(f"`{language}`").cast("string"))
-    scored = checkpointed(with_columns(marked, column, COUNTS + ", __usual double", compute, [*keep, "__language"]))
+        sums, far = model.value.log10_sums(texts)
+        return text_counts(texts) | {"__sum": sums, "__places": [len(t) + 1 for t in texts], "__far": [runs.astype(np.int64) for runs in far]}
+
+    marked = docs.withColumn("__language", F.col(f"`{language}`").cast("string")).withColumn("__row", F.monotonically_increasing_id())
+    made = COUNTS + ", __sum double, __places long, __far array<long>"
+    near = checkpointed(with_columns(marked, column, made, compute, [*keep, "__language", "__row"]))
+    added = near.select("__row", F.explode("__far").alias("run")).join(gains, "run").groupBy("__row").agg(F.sum("gain").alias("__gain"))
+    usual = (F.col("__sum") + F.coalesce("__gain", F.lit(0.0))) / F.col("__places")
+    scored = checkpointed(near.drop("__far").join(added, "__row", "left").withColumn("__usual", usual))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     bands = (
         scored.where(~failed)

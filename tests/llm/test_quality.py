@@ -35,7 +35,7 @@ def test_counts_against_plain_python():
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(2)
-    return kneser_ney.train(documents(spark, [words(rng, 200) for _ in range(50)]))
+    return kneser_ney.train(documents(spark, [words(rng, 200) for _ in range(50)]), held_share=0)[0]
 
 
 def test_probabilities_of_all_next_bytes_add_up_to_one(model):
@@ -47,7 +47,8 @@ def test_probabilities_of_all_next_bytes_add_up_to_one(model):
 def test_held_out_text_is_more_usual_than_noise(model):
     rng = random.Random(3)
     noise = "".join(chr(rng.randrange(33, 127)) for _ in range(500))
-    usual = model.log10_per_byte([words(rng, 100).encode(), noise.encode()])
+    texts = [words(rng, 100).encode(), noise.encode()]
+    usual = model.log10_sums(texts)[0] / [len(t) + 1 for t in texts]
     assert usual[0] > -0.6 and usual[1] < usual[0] - 1
 
 
@@ -61,6 +62,13 @@ def test_junk_and_short_texts_go_and_prose_stays(spark):
     assert [(r["base_failed"], r["kept"]) for r in rows[200:]] == [(False, False)] * 3 + [(True, False)] * 2
 
 
+def test_rare_runs_count_as_if_all_were_held(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [words(rng, rng.randrange(30, 200), 5000) for _ in range(60)] + ["Seldom qxz " * 9, "", None])
+    held, joined = ({r["doc_id"]: r["perplexity"] for r in assess(docs, held_share=share).collect()} for share in (0, 0.001))
+    assert joined == pytest.approx(held)
+
+
 def test_odd_rows(spark, odd_documents):
     rows = assess(odd_documents, ["doc_id", "window"]).collect()
     assert len(rows) == 11
