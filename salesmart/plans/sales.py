@@ -261,9 +261,16 @@ DISTINCT_RSD = 0.02
 
 
 def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct customer names per month (HyperLogLog++), exact distinct orders."""
-    return _with_header(fact).groupBy("order_period").agg(
-        F.approx_count_distinct("customer_name", rsd).alias("customers"), _orders()
+    """Estimated distinct customer names per month (HyperLogLog++), exact distinct orders.
+
+    Names and order ids are told apart in rows of their own, so there is one sketch for each month. Beside
+    a distinct count in the same aggregation, Spark would keep a sketch for each order.
+    """
+    name = F.struct("customer_name", F.lit(None).cast("string").alias("order_id"))
+    order = F.struct(F.lit(None).cast("string").alias("customer_name"), "order_id")
+    each = _with_header(fact).select("order_period", F.inline(F.array(name, order))).distinct()
+    return each.groupBy("order_period").agg(
+        F.approx_count_distinct("customer_name", rsd).alias("customers"), F.count("order_id").alias("orders")
     )
 
 

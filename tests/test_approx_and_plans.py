@@ -68,3 +68,9 @@ def test_results_do_not_depend_on_partitions(spark, data_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     # Exact sums make the totals identical to the last bit, whatever the partitioning.
     assert diff(a, b, digits=17) == ([], [])
+
+
+def test_distinct_customers_keep_no_sketch_for_each_order(spark, data_dir):
+    plan = _plan(jobs.approx_distinct_customers_by_month(spark, f"{data_dir}/sf0.001"))
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("order_id" in line.split("functions=")[0] for line in sketches)
