@@ -74,3 +74,8 @@ def test_distinct_customers_keep_no_sketch_for_each_order(spark, data_dir):
     plan = _plan(jobs.approx_distinct_customers_by_month(spark, f"{data_dir}/sf0.001"))
     sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
     assert sketches and not any("order_id" in line.split("functions=")[0] for line in sketches)
+
+
+def test_header_join_sorts_no_lines(spark, data_dir):
+    plan = _plan(jobs.fact(spark, f"{data_dir}/sf0.001"))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
