@@ -19,7 +19,7 @@ from salesmart.operators import validate
 from salesmart.operators.broadcast import broadcast_if_small
 from salesmart.schemas import ORDERS, TARGETS
 from salesmart.sources.lines import listed_text_files, read_files, skip_first_lines
-from salesmart.streaming.load import StreamPaths, classified_detail_stream, facts_and_rejects
+from salesmart.streaming.load import StreamPaths, classified_detail_stream, facts_and_rejects, write_batch
 
 _STORED = {
     ORDERS: "file_name string, arrived_at timestamp, order_id string, order_date date, customer_name string, state string, city string, "
@@ -35,7 +35,7 @@ def with_headers_as_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
     side = headers.select(
         F.col("order_id").alias("header_order"), F.col("arrived_at").alias("header_arrived"),
         "order_date", "customer_name", "state", "city", "order_period",
-    )
+    ).hint("shuffle_hash")  # as in join_details_orders
     known = (F.col("order_id") == F.col("header_order")) & (F.col("header_arrived") <= F.col("arrived_at"))
     return lines.join(side, known, "left").drop("header_order", "header_arrived")
 
@@ -102,8 +102,7 @@ def start_current_sales_fact_stream(
         headers, targets = (stores[d].catch_up(batch_id) for d in (ORDERS, TARGETS))
         enrich = lambda lines: with_targets_as_of(with_headers_as_of(lines, headers), targets)
         rows = facts_and_rejects(batch, enrich, keep=("arrived_at",))
-        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.write.mode("overwrite").partitionBy("kind").parquet(f"{output.output}/query={query}/batch={batch_id}")
+        write_batch(rows, output, batch_id)
 
     writer = (
         classified_detail_stream(spark, landing_dir, files_per_trigger, keep=("arrived_at",))

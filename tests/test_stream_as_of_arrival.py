@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from salesmart.streaming.as_of import start_current_sales_fact_stream
+from salesmart.streaming.as_of import start_current_sales_fact_stream, with_headers_as_of
 from salesmart.streaming.load import StreamPaths, await_all, read_stream_fact, read_stream_rejects
 from tests.helpers import write_file
 
@@ -46,3 +46,12 @@ def test_batches_and_restarts_do_not_matter(spark, scratch, files_per_trigger, s
     assert sorted((r["amount"], str(r["order_date"]), r["target"]) for r in rows if r["target"]) == [e for e in EXPECTED if e[2]]
     assert [(r["amount"], r["order_date"]) for r in rows if not r["target"]] == [(2.0, None)]
     assert [r["raw_line"] for r in read_stream_rejects(spark, out.output).collect()] == ["B-1,x,1,1,Toys,Cars"]
+
+
+def test_lines_are_not_sorted_for_their_headers(spark):
+    lines = spark.createDataFrame([], "order_id string, arrived_at timestamp")
+    headers = spark.createDataFrame(
+        [], "order_id string, arrived_at timestamp, order_date date, customer_name string, state string, city string, order_period string"
+    )
+    plan = with_headers_as_of(lines, headers)._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan
