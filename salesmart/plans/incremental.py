@@ -128,7 +128,9 @@ def _months(rows: DataFrame) -> set[str | None]:
 def _new_pairs(store: _Store, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each pair of a line and a header (or none) of which at least one is new."""
     old_headers = store.before("headers").drop("load")
-    added = lines.select(*_LINE).join(old_headers.unionByName(headers), "order_id", "left").select(*_LINE, *_HEADER)
+    # As in join_details_orders, headers are hashed, so lines needn't be sorted.
+    every_header = old_headers.unionByName(headers).hint("shuffle_hash")
+    added = lines.select(*_LINE).join(every_header, "order_id", "left").select(*_LINE, *_HEADER)
     # Lines that an earlier load brought lie in the months of all their headers; one of these is enough.
     orders = headers.select("order_id").distinct()
     one_header = old_headers.join(orders, "order_id", "left_semi").groupBy("order_id").agg(F.min_by("order_period", "header_id").alias("p"), F.min("header_id").alias("header_id"))
@@ -136,7 +138,7 @@ def _new_pairs(store: _Store, lines: DataFrame, headers: DataFrame) -> DataFrame
     with_header = store.facts(_months(one_header.select("p"))).join(one_header.drop("p"), ["order_id", "header_id"], "left_semi")
     without = store.facts({None}).join(orders, "order_id", "left_semi")
     earlier = with_header.select(*_LINE).unionByName(without.select(*_LINE))
-    return added.unionByName(earlier.join(headers, "order_id").select(*_LINE, *_HEADER))
+    return added.unionByName(earlier.join(headers.hint("shuffle_hash"), "order_id").select(*_LINE, *_HEADER))
 
 
 def _with_targets(pairs: DataFrame, valid_targets: DataFrame) -> DataFrame:
@@ -161,6 +163,7 @@ def load_new_files(
     if not files.isEmpty():
         inputs = SalesInputs.from_files(spark, input_dir, files)
         inputs.keep_parsed_details()
+        inputs.keep_parsed_orders()
         store.add("files", files)
         store.add("rejects", inputs.rejected)
         targets = store.add("targets", inputs.valid_targets)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.plans import incremental
 from salesmart.plans.incremental import IncrementalTarget, load_new_files
+from salesmart.plans.inputs import SalesInputs
 from salesmart.testing import diff
 from tests.helpers import write_file
 
@@ -94,3 +95,11 @@ def test_line_tables_in_random_loads(spark, scratch, data_dir, tables):
     for share in sorted(rng.random() for _ in range(2)):
         load_new_files(spark, folder, target, (low + (high - low) * share).astimezone(timezone.utc))
     assert diff(_rows(load_new_files(spark, folder, target)), _rows(jobs.fact(spark, folder))) == ([], [])
+
+
+def test_kept_headers_are_not_parsed_again(spark, scratch):
+    _land(scratch)
+    inputs = SalesInputs.from_folder(spark, scratch)
+    inputs.keep_parsed_orders()
+    assert "split(" not in inputs.valid_orders._jdf.queryExecution().optimizedPlan().toString()
+    assert inputs.valid_orders.count() == 5
