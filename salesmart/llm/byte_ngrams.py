@@ -18,7 +18,7 @@ from salesmart.llm.words import blocks
 
 ALPHABET = 256
 
-# A model keeps the runs that make up at least this share of a corpus: at most 2**20 of each size, however large it is.
+# Runs that make up at least this share of a corpus are sent to every task: at most 2**20 of them.
 KEPT_SHARE = 2.0**-20
 
 

@@ -35,6 +35,32 @@ def group_starts(ordered: np.ndarray) -> np.ndarray:
     return np.append(0, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1)
 
 
+def added_up(parts: Iterator[Counts]) -> Iterator[Counts]:
+    """Sums of the counts of equal keys, passed on whenever very many keys are held."""
+    held: Counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    waiting: list[Counts] = []
+    for part in parts:
+        waiting.append(part)
+        if sum(len(k) for k, _ in waiting) > len(held[0]) // 2:
+            held, waiting = merged([held, *waiting]), []
+        if len(held[0]) > _MAX_KEYS:
+            yield held
+            held = held[0][:0], held[1][:0]
+    yield merged([held, *waiting])
+
+
+def counts_in(batches: Iterator[pa.RecordBatch], keys_of: Callable[[Sequence[bytes]], np.ndarray]) -> Iterator[Counts]:
+    """How often `keys_of` gives each key over the texts of a task."""
+
+    def counted() -> Iterator[Counts]:
+        for batch in in_slices(batches):
+            texts = texts_of(batch)
+            for a, b in blocks(texts):
+                yield np.unique(keys_of(texts[a:b]), return_counts=True)
+
+    return added_up(counted())
+
+
 def count_keys(docs: DataFrame, column: str, keys_of: Callable[[Sequence[bytes]], np.ndarray]) -> DataFrame:
     """(key, n): how often `keys_of` gives each key over all texts; keys are unsigned, stored as signed longs.
 
@@ -42,22 +68,8 @@ def count_keys(docs: DataFrame, column: str, keys_of: Callable[[Sequence[bytes]]
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        waiting: list[Counts] = []
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held[0].view(np.int64)), pa.array(held[1])], names=["key", "n"])
-
-        for batch in in_slices(batches):
-            texts = texts_of(batch)
-            waiting += [np.unique(keys_of(texts[a:b]), return_counts=True) for a, b in blocks(texts)]
-            if sum(len(k) for k, _ in waiting) > len(held[0]) // 2:
-                held, waiting = merged([held, *waiting]), []
-            if len(held[0]) > _MAX_KEYS:
-                yield rows()
-                held = held[0][:0], held[1][:0]
-        held = merged([held, *waiting])
-        yield rows()
+        for keys, n in counts_in(batches, keys_of):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     texts = docs.select(F.col(f"`{column}`").cast("binary").alias("text"))
     return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))

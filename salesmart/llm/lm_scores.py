@@ -33,14 +33,18 @@ def _tokens(texts: Sequence[bytes]) -> np.ndarray:
     return np.concatenate([words, np.full(len(texts), _END)])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: DataFrame, id_column: str = "doc_id", column: str = "text", held_share: float = ppm.HELD_SHARE
+) -> DataFrame:
     """For each row of `docs`: its id, n_tokens, n_known, train_tokens, base_score, score.
 
     Words are runs of characters other than ASCII white space, A-Z lower-cased; a null text
     has none. Each text has one more token, its end. With c a token's count among the N
     training tokens, V of them distinct, base_score is the sum of log10((c + 1) / (N + V + 1))
     and n_known counts the tokens with c > 0. score is the log10 probability that the byte
-    model gives the whole lower-cased text and its end. Equal rows each get a row.
+    model gives the whole lower-cased text and its end. Equal rows each get a row. `docs` is read
+    twice and should be a stored table. `held_share` moves work between tasks and changes no
+    result (see `ppm.train`).
     """
     counts = checkpointed(count_keys(training, column, _tokens))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
@@ -48,13 +52,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     order = np.argsort(keys := frequent.column("key").to_numpy().view(np.uint64))
     context = docs.sparkSession.sparkContext
     known = context.broadcast((keys[order], frequent.column("n").to_numpy()[order]))
-    model = context.broadcast(ppm.train(training, column))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, n_common = known.value
         for batch in in_slices(batches):
             texts, row = texts_of(batch), batch.column("row").to_numpy()
-            scores = model.value.score(texts)
             for a, b in blocks(texts):
                 words, first = word_hashes([t.lower() for t in texts[a:b]])
                 text = np.repeat(np.arange(b - a), np.diff(first))
@@ -81,9 +83,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
                         pad(np.bincount(text, minlength=b - a)),
                         pad(np.bincount(text[here], minlength=b - a)),
                         pad(of_text(np.log10(n_common[at[here]] + 1.0))),
-                        pad(scores[a:b]),
                     ],
-                    names=["row", "id", "key", "far", "n_tokens", "near_known", "near_sum", "score"],
+                    names=["row", "id", "key", "far", "n_tokens", "near_known", "near_sum"],
                 )
 
     texts = docs.select(
@@ -92,11 +93,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     kind = texts.schema["id"].dataType.simpleString()
     parts = texts.mapInArrow(
         scored,
-        f"row long, id {kind}, key long, far long, n_tokens long, near_known long, near_sum double, score double",
+        f"row long, id {kind}, key long, far long, n_tokens long, near_known long, near_sum double",
     )
+    likelihood = ppm.train(training, column, held_share).text_scores(texts)
     seen = F.coalesce("n", F.lit(0))
     return (
         parts.join(counts, "key", "left")
+        .unionByName(likelihood, allowMissingColumns=True)
         .groupBy("row")
         .agg(
             F.max("id").alias(id_column),

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from salesmart.llm import ppm
+from salesmart.llm.byte_ngrams import runs
 from salesmart.llm.lm_scores import score_texts
 from tests.llm.conftest import documents, words
 
@@ -40,6 +41,21 @@ def test_probabilities_of_all_next_bytes_add_up_to_one(spark):
         assert (10 ** model.log10_prob(packed)).sum() == pytest.approx(1, abs=0.02)
 
 
+def test_rare_contexts_count_however_large_the_corpus_is(spark):
+    rng = random.Random(4)
+    # Made up for the test. Most words occur once among more than 2**20 bytes.
+    texts = [" ".join(f"{rng.randrange(10**9):x}" for _ in range(3000)) for _ in range(60)] + ["", "Größe"]
+    unseen = [texts[7][:2000], "a new text, GRÖSSE", texts[9][5:400] + "zz", ""]
+    counts = np.unique(runs([t.encode() for t in texts], ppm.SIZE)[0], return_counts=True)
+    assert counts[1].sum() > 2**20
+    plain = ppm.ByteModel(ppm.shortened(counts, range(1, ppm.SIZE + 1)))
+    expected = [plain.log10_prob(runs([t.encode()], ppm.SIZE)[0]).sum() for t in unseen]
+    training = documents(spark, texts)
+    for held_share in (ppm.HELD_SHARE, 1e-5, 1):
+        rows = score_texts(documents(spark, unseen), training, held_share=held_share).orderBy("doc_id").collect()
+        assert [r["score"] for r in rows] == pytest.approx(expected)
+
+
 def test_unseen_prose_is_more_probable_than_noise(spark):
     rng = random.Random(3)
     model = ppm.train(documents(spark, [words(rng, 200) for _ in range(50)]))
