@@ -104,15 +104,28 @@ def resembles(a: bytes, b: bytes) -> bool:
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
-    """The (node, key) rows whose key several nodes have, with the first and the last of these nodes (low, high)."""
-    ends = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    """The (node, key) rows whose key several nodes have, with their number n and the first and the last of them (low, high)."""
+    ends = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     return keyed.join(ends, "key")
 
 
+def closest_heads(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b: each node with the one head that it shares most keys with.
+
+    The head under a key is the node that meets most others under all of its own. In a large
+    group that is a text which most others were made from, or nearly so, and are most like.
+    """
+    met = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    heads = shared.join(met, "node").groupBy("key").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("head"))
+    headed = shared.join(heads, "key").where("node != head").groupBy("node", "head").agg(F.count("*").alias("keys"))
+    closest = headed.groupBy("node").agg(F.max_by("head", F.struct("keys", -F.col("head"))).alias("head"))
+    return closest.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+
+
 def candidates(shared: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of nodes: each node with the first and the last node under each of its keys.
 
-    Their number grows with the rows, however many nodes share a key.
+    Under a key of two or three nodes, these are all pairs.
     """
     pairs = F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")), F.struct(F.col("node").alias("a"), F.col("high").alias("b")))
     return shared.select(F.explode(pairs).alias("pair")).select("pair.*").where("a < b").distinct()
@@ -230,24 +243,28 @@ def most_typical(firsts: DataFrame) -> DataFrame:
 def classes_of(nodes: DataFrame, runs: DataFrame) -> DataFrame:
     """(node, root) for the linked ones of the nodes (node, keys).
 
-    In a large group, two texts may be like each other but like neither end of their
-    buckets. So texts in buckets of four or more that still hold several classes are searched for
-    all links that are left: first among the most typical text of each class, which joins most
-    stragglers to a large class by one comparison, then among all texts of different classes.
+    First, each text is compared with one head of its buckets, which joins most of a large
+    group by one comparison for each text. Only texts of different classes are compared from then on:
+    all pairs in buckets of two or three, and in larger ones all that can still be linked. These
+    are searched first among the most typical text of each class, which joins most stragglers
+    to a large class, then among all texts.
     """
     shared = checkpointed(shared_keys(nodes.select("node", F.explode("keys").alias("key"))))
-    classes = components(links(checkpointed(candidates(shared)), runs))
+    classes = components(links(checkpointed(closest_heads(shared)), runs))
     rooted = lambda rows: rows.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    keyed = rooted(shared.select("node", "key"))
-    # In a bucket of three, each text has met both others.
-    crowded = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 3 and low < high")
-    left = keyed.join(crowded, "key", "left_semi").select("node").distinct()
+    keyed = rooted(shared)
+    several = keyed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    open_keys = checkpointed(keyed.join(several, "key", "left_semi").drop("root"))
+    left = open_keys.where("n > 3").select("node").distinct()
     firsts = checkpointed(first_runs(checkpointed(left.join(runs.withColumnRenamed("row", "node"), "node"))))
     for typical_only in (True, False):
         searched = rooted(firsts)
         if typical_only:
             searched = searched.join(most_typical(searched), "node", "left_semi")
-        found = checkpointed(links(checkpointed(remaining_candidates(searched)), runs))
+        pairs = remaining_candidates(searched)
+        if typical_only:
+            pairs = pairs.unionByName(candidates(open_keys.where("n <= 3"))).distinct()
+        found = checkpointed(links(checkpointed(pairs), runs))
         if not found.isEmpty():
             classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
     return classes

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from salesmart.llm import near_duplicates as module
 from salesmart.llm.near_duplicates import classes_of, most_typical, near_duplicates, prob_min_hash, without_near_duplicates
 from tests.llm.conftest import documents, words
 
@@ -85,6 +86,21 @@ def test_a_crowded_bucket_is_searched_to_the_end(spark):
     assert {(r["node"], r["root"]) for r in classes_of(nodes, texts).collect()} == {(250, 120)}
 
 
+def test_texts_of_a_large_group_are_compared_about_once(spark, monkeypatch):
+    """Made-up edited copies of one text, which share most of their keys."""
+    rng, compared, links = random.Random(7), [], module.links
+
+    def counted(pairs, runs):
+        compared.append(pairs.count())
+        return links(pairs, runs)
+
+    monkeypatch.setattr(module, "links", counted)
+    base = words(rng, 400, 10**6)
+    rows = near_duplicates(documents(spark, [_edited(rng, base, 4) for _ in range(400)]).coalesce(1)).collect()
+    assert {r["class_id"] for r in rows} == {0}
+    assert sum(compared) < 2 * 400
+
+
 def test_the_most_typical_text_has_few_runs_of_its_own(spark):
     firsts = spark.createDataFrame([(1, 10, 4, 100), (1, 11, 2, 100), (1, 12, 2, 40), (2, 20, 9, 10)], "root long, node long, own long, size long")
     assert sorted(r["node"] for r in most_typical(firsts).collect()) == [11, 20]
